@@ -93,3 +93,16 @@ def health_check_daily(spark: SparkSession, root: str) -> DataFrame:
     gold_set = F.array_sort(F.array(*[F.lit(x) for x in (gold["g"] if gold else [])]).cast("array<string>"))
     calls = rs.distinct_calls(responses.where(F.col("record_id") == F.lit(record_id)))
     return rs.daily_health(calls, gold_set)
+
+
+def response_log_validation(spark: SparkSession, root: str, ws=None) -> DataFrame:
+    """Validate the call log: consistent calls pass on, contradictory or dangling calls
+    go with their reasons to a quarantine table."""
+    from spanscore.sources.tables import Workspace
+    ws = ws or Workspace(spark)
+    responses, runs, records = (read_table(spark, root, n)
+                                for n in ("model_responses", "tracker_runs", "annotated_records"))
+    checked = ws.overwrite(rs.validate_calls(responses, runs, records), "calls_checked")
+    ws.overwrite(checked.where("is_valid").drop("reasons", "is_valid"), "calls_valid")
+    ws.overwrite(checked.where("NOT is_valid"), "calls_quarantine")
+    return checked.select("response_id", "is_valid", "reasons")
