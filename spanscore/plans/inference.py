@@ -161,10 +161,7 @@ def merge_latest_calls(ws: Workspace, table: str, batch: DataFrame) -> DataFrame
     current = ws.read(table)
     touched = current.join(incoming.select("run_id").distinct(), "run_id", "left_semi")
     merged = _latest_with_time(touched.unionByName(incoming)).checkpoint(eager=True)
-    (merged.select(*current.columns).write
-     .option("partitionOverwriteMode", "dynamic").insertInto(ws.table(table), overwrite=True))
-    ws.spark.catalog.refreshTable(f"{ws.name}.{table}")
-    return ws.read(table)
+    return ws.overwrite_partitions(merged, table)
 
 
 def response_merge_upsert(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF,

@@ -108,6 +108,21 @@ class Workspace:
             writer.saveAsTable(self.table(name))
         return self.read(name)
 
+    def overwrite_partitions(self, df: DataFrame, name: str) -> DataFrame:
+        """Replace only the partitions of table ``name`` that ``df`` has rows for.
+
+        Dynamic partition overwrite is switched on for this write only.
+        """
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*self.read(name).columns).write.insertInto(self.table(name), overwrite=True)
+        finally:
+            self.spark.conf.set(key, before or "static")
+        self.spark.catalog.refreshTable(f"{self.name}.{name}")
+        return self.read(name)
+
     def recreate(self, df: DataFrame, name: str, ddl_columns: str) -> DataFrame:
         """Drop table ``name``, create it with the declared columns, insert ``df``.
 

@@ -67,8 +67,7 @@ def write_batch_partition(ws: Workspace, df: DataFrame, table: str, batch_id: in
         ws.ensure()
         rows.write.format("parquet").partitionBy("batch_id").saveAsTable(ws.table(table))
         return
-    (rows.select(*ws.read(table).columns).write.option("partitionOverwriteMode", "dynamic")
-     .insertInto(ws.table(table), overwrite=True))
+    ws.overwrite_partitions(rows, table)
 
 
 def replace_rows(ws: Workspace, table: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
