@@ -114,12 +114,13 @@ class Workspace:
         Dynamic partition overwrite is switched on for this write only.
         """
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
+        conf = df.sparkSession.conf  # a micro-batch runs in its stream's own session
+        before = conf.get(key, None)
+        conf.set(key, "dynamic")
         try:
             df.select(*self.read(name).columns).write.insertInto(self.table(name), overwrite=True)
         finally:
-            self.spark.conf.set(key, before or "static")
+            conf.set(key, before or "static")
         self.spark.catalog.refreshTable(f"{self.name}.{name}")
         return self.read(name)
 
