@@ -161,9 +161,9 @@ def validate_calls(responses: DataFrame, runs: DataFrame, records: DataFrame) ->
     ]
     reasons = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks]),
                        lambda x: x.isNotNull())
-    return (joined.drop("_run", "_record")
-            .withColumn("reasons", reasons)
-            .withColumn("is_valid", F.size("reasons") == 0))
+    return (joined.withColumn("reasons", reasons)
+            .withColumn("is_valid", F.size("reasons") == 0)
+            .drop("_run", "_record"))
 
 
 def health_check_record(responses: DataFrame) -> DataFrame:
