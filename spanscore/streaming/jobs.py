@@ -18,12 +18,8 @@ picks up only new files.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from spanscore.functions import cleaners as C
 from spanscore.functions.entities import entity_set
@@ -191,50 +187,22 @@ def run_status(spark: SparkSession, folder: str, ws: Workspace,
     return ws.read("run_status").select("run_id", "status", "last_event_type", "n_events")
 
 
-_SCORE_STATE = "attempt int, requested_at timestamp, response_id long, precision double, recall double"
-_DELTAS = "run_id long, d_rows long, d_precision double, d_recall double"
-
-
-def _latest_call_deltas(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest scored call of one (run, record); emit the change it makes to run sums."""
-    run_id = key[0]
-    best = None
-    for pdf in batches:
-        ordered = pdf.sort_values(["attempt", "requested_at", "response_id"])
-        row = ordered.iloc[-1]
-        candidate = (int(row["attempt"]), pd.Timestamp(row["requested_at"]), int(row["response_id"]),
-                     float(row["precision"]), float(row["recall"]))
-        if best is None or candidate[:3] > best[:3]:
-            best = candidate
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None:
-        old = (int(old[0]), pd.Timestamp(old[1]), int(old[2]), float(old[3]), float(old[4]))
-        if best[:3] <= old[:3]:
-            return
-    state.update(best)
-    d_rows = 0 if old is not None else 1
-    d_p = best[3] - (old[3] if old is not None else 0.0)
-    d_r = best[4] - (old[4] if old is not None else 0.0)
-    yield pd.DataFrame({"run_id": [run_id], "d_rows": [d_rows], "d_precision": [d_p], "d_recall": [d_r]})
-
-
 def run_scores(spark: SparkSession, folder: str, ws: Workspace, runs: DataFrame, records: DataFrame,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each run's macro precision and recall current as calls stream in.
 
     Each call is cleaned with its run's cleaner and scored against the
-    record's gold set by stream-static joins.  A keyed state per (run,
-    record) keeps the latest call (by attempt, request time, id) and emits
-    only the change a newer call makes to its run's sums, so repeats and
-    late or out-of-order rows change nothing.  The per-run sums live in a
-    small table updated once per batch.
+    record's gold set by stream-static joins.  A streaming aggregation keeps,
+    per (run, record), the latest call with its scores in the state store
+    (a max over attempt, request time and id), so repeats and late or
+    out-of-order rows change nothing.  Each micro-batch carries the pairs it
+    updated; they replace their rows in a latest-rows table partitioned by
+    run (only touched runs are rewritten) and the touched runs' means are
+    recomputed exactly into the per-run score table.
     """
     calls = read_stream(spark, folder, "model_responses", max_files_per_trigger)
-    cleaners = ev.run_cleaners(runs)
     gold = ev.gold_sets(records)
-    scored = (calls.join(cleaners, "run_id", "left")
+    scored = (calls.join(ev.run_cleaners(runs), "run_id", "left")
               .withColumn("cleaner", F.coalesce("cleaner", F.lit("strict_list")))
               .select("run_id", "record_id", "attempt", "requested_at", "response_id",
                       C.named_cleaner("cleaner", "response").alias("predictions"))
@@ -242,33 +210,24 @@ def run_scores(spark: SparkSession, folder: str, ws: Workspace, runs: DataFrame,
               .select("run_id", "record_id", "attempt", "requested_at", "response_id",
                       entity_set("predictions").alias("pred_set"),
                       F.coalesce("gold_set", F.array().cast("array<string>")).alias("gold_set")))
-    scored = ev.row_scores(scored).select("run_id", "record_id", "attempt", "requested_at", "response_id",
-                                          "precision", "recall")
-    deltas = scored.groupBy("run_id", "record_id").applyInPandasWithState(
-        _latest_call_deltas, _DELTAS, _SCORE_STATE, "append", "NoTimeout")
+    scored = ev.row_scores(scored)
+    latest = (scored.groupBy("run_id", "record_id")
+              .agg(F.max(F.struct("attempt", "requested_at", "response_id", "precision", "recall")).alias("c"))
+              .select("run_id", "record_id", "c.precision", "c.recall"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sums = batch.groupBy("run_id").agg(F.sum("d_rows").alias("d_rows"), F.sum("d_precision").alias("d_p"),
-                                           F.sum("d_recall").alias("d_r"))
-        if ws.exists("run_score_sums"):
-            current = ws.read("run_score_sums")
-            last = current.agg(F.max("applied_batch")).first()[0]
-            if last is not None and last >= batch_id:
-                return
-            merged = (current.join(sums, "run_id", "full_outer")
-                      .select("run_id",
-                              (F.coalesce("n_rows", F.lit(0)) + F.coalesce("d_rows", F.lit(0))).alias("n_rows"),
-                              (F.coalesce("p_sum", F.lit(0.0)) + F.coalesce("d_p", F.lit(0.0))).alias("p_sum"),
-                              (F.coalesce("r_sum", F.lit(0.0)) + F.coalesce("d_r", F.lit(0.0))).alias("r_sum"),
-                              F.lit(batch_id).cast("bigint").alias("applied_batch"))
-                      .checkpoint(eager=True))
+        if not ws.exists("run_latest_scores"):
+            rows = ws.overwrite(batch, "run_latest_scores", partition_by=["run_id"])
+            touched = rows
         else:
-            merged = sums.select("run_id", F.col("d_rows").alias("n_rows"), F.col("d_p").alias("p_sum"),
-                                 F.col("d_r").alias("r_sum"), F.lit(batch_id).cast("bigint").alias("applied_batch"))
-        ws.overwrite(merged, "run_score_sums")
-
-    _run_available(deltas.writeStream.outputMode("append").foreachBatch(write), ws.path("run_scores_checkpoint"))
-    return ws.read("run_score_sums").select(
-        "run_id", F.col("n_rows").cast("bigint").alias("n_rows"),
-        (F.col("p_sum") / F.col("n_rows")).alias("precision"),
-        (F.col("r_sum") / F.col("n_rows")).alias("recall"))
+            current = ws.read("run_latest_scores")
+            kept = (current.join(batch.select("run_id").distinct(), "run_id", "left_semi")
+                    .join(batch.select("run_id", "record_id"), ["run_id", "record_id"], "left_anti"))
+            merged = kept.unionByName(batch).checkpoint(eager=True)
+            ws.overwrite_partitions(merged, "run_latest_scores")
+            touched = merged
+        replace_rows(ws, "run_scores", ev.macro_scores(touched, "run_id"), ["run_id"], batch_id)
+
+    _run_available(latest.writeStream.outputMode("update").foreachBatch(write), ws.path("run_scores_checkpoint"))
+    return ws.read("run_scores").select("run_id", F.col("n_rows").cast("bigint").alias("n_rows"),
+                                        "precision", "recall")
