@@ -29,11 +29,11 @@ def entity_set(items) -> Column:
     A NULL array is empty, a NULL item becomes ``'none'``, items are
     lower-cased with Spark's full Unicode mapping, repeats are removed and
     nothing is trimmed.  UTF-8 byte order equals code point order, so
-    ``array_sort`` gives code point order.
+    ``sort_array`` gives code point order.
     """
     lowered = F.transform(F.coalesce(as_col(items), empty_strings()),
                           lambda x: F.lower(F.coalesce(x, F.lit("none"))))
-    return F.array_sort(F.array_distinct(lowered))
+    return F.sort_array(F.array_distinct(lowered))
 
 
 def to_json_list(items) -> Column:

@@ -57,7 +57,7 @@ def lexicon_hits(records: DataFrame, lexicon: DataFrame, *carry: str) -> DataFra
     contains as an array of structs (pos, token, *carry) in order of first occurrence."""
     joined = _record_words(records).join(lexicon.select("token", *carry), "token")
     return (joined.groupBy("record_id")
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "token", *carry))).alias("hits")))
+            .agg(F.sort_array(F.collect_list(F.struct("pos", "token", *carry))).alias("hits")))
 
 
 def apply_lexicon(records: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -129,7 +129,7 @@ def case_variants(records: DataFrame) -> DataFrame:
     texts = records.select(F.explode(span_texts("spans")).alias("text")).where(F.col("text").isNotNull())
     spellings = texts.groupBy(F.lower("text").alias("entity"), "text").agg(F.count(F.lit(1)).alias("n"))
     return (spellings.groupBy("entity")
-            .agg(F.array_sort(F.collect_list("text")).alias("variants"),
+            .agg(F.sort_array(F.collect_list("text")).alias("variants"),
                  F.sum("n").cast("bigint").alias("n_mentions"))
             .where(F.size("variants") >= 2))
 

@@ -23,9 +23,15 @@ _CALL_ORDER = ["attempt", "requested_at", "response_id"]
 STATUSES = ("ok", "error", "timeout", "rate_limited")
 
 
-def distinct_calls(responses: DataFrame) -> DataFrame:
-    """One row per response_id (rows sharing a response_id are copies)."""
-    return responses.dropDuplicates(["response_id"])
+def distinct_calls(responses: DataFrame, *columns: str) -> DataFrame:
+    """One row per response_id with ``columns`` (default: all).
+
+    Rows sharing a response_id are identical copies, so a ``distinct`` over
+    just the needed columns is the de-duplication; it plans as a hash
+    aggregate with a map-side step and shuffles only those columns.
+    """
+    cols = ["response_id", *[c for c in columns if c != "response_id"]] if columns else responses.columns
+    return responses.select(*cols).distinct()
 
 
 def _latest_struct() -> F.Column:
@@ -61,7 +67,7 @@ def retry_queue(responses: DataFrame) -> DataFrame:
 
 def token_usage_by_run(responses: DataFrame) -> DataFrame:
     """Calls, failures and token sums per run over distinct calls."""
-    calls = distinct_calls(responses)
+    calls = distinct_calls(responses, "run_id", "status", "input_tokens", "output_tokens")
     return calls.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.count(F.when(F.col("status") != "ok", 1)).alias("n_failed"),
@@ -72,7 +78,7 @@ def token_usage_by_run(responses: DataFrame) -> DataFrame:
 
 def hourly_throughput(responses: DataFrame) -> DataFrame:
     """Calls, successful calls and generated tokens per endpoint and UTC request hour."""
-    calls = distinct_calls(responses)
+    calls = distinct_calls(responses, "endpoint", "requested_at", "status", "output_tokens")
     return (calls.groupBy("endpoint", utc_hour("requested_at").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_calls"),
                  F.count(F.when(F.col("status") == "ok", 1)).alias("n_ok"),
@@ -87,7 +93,8 @@ def latency_percentiles(responses: DataFrame, accuracy: int = 10_000) -> DataFra
     each task summarises its rows before the shuffle; the rank error is at
     most ``n_calls / accuracy``.
     """
-    calls = distinct_calls(responses).where((F.col("status") == "ok") & F.col("latency_ms").isNotNull())
+    calls = (distinct_calls(responses, "endpoint", "status", "latency_ms")
+             .where((F.col("status") == "ok") & F.col("latency_ms").isNotNull()))
     q = F.percentile_approx("latency_ms", [0.5, 0.9, 0.99], accuracy)
     return (calls.groupBy("endpoint")
             .agg(F.count(F.lit(1)).alias("n_calls"), q.alias("q"))
@@ -99,7 +106,7 @@ def latency_percentiles(responses: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def format_profile(responses: DataFrame) -> DataFrame:
     """Successful calls per endpoint by which cleaners can read the response."""
-    calls = distinct_calls(responses).where(F.col("status") == "ok")
+    calls = distinct_calls(responses, "endpoint", "status", "response").where(F.col("status") == "ok")
     resp = F.col("response")
 
     def readable(arr):
@@ -122,7 +129,7 @@ def cleaner_agreement(responses: DataFrame) -> DataFrame:
     A NULL result counts as an empty array; arrays compare in order, items
     exactly.  One pass computes all six pair counts.
     """
-    calls = distinct_calls(responses)
+    calls = distinct_calls(responses, "response")
     names = list(C.CLEANERS)
     arrays = calls.select(*[F.coalesce(C.by_name(n, "response"), F.array().cast("array<string>")).alias(n)
                             for n in names])

@@ -136,7 +136,8 @@ def training_status(events: DataFrame) -> DataFrame:
 
 def event_timeline(events: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per run: distinct events, first and last emission time, and late arrivals."""
-    distinct = events.dropDuplicates(["run_id", "seq"])
+    # Rows sharing (run_id, seq) are copies: a distinct over the needed columns de-duplicates.
+    distinct = events.select("run_id", "seq", "emitted_at", "received_at").distinct()
     late = (F.unix_micros("received_at") - F.unix_micros("emitted_at")) > F.lit(late_after_seconds * 1_000_000)
     return distinct.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_events"),

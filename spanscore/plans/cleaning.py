@@ -12,7 +12,7 @@ from spanscore.sources.tables import read_table
 
 
 def _clean_with(name: str, spark: SparkSession, root: str) -> DataFrame:
-    calls = rs.distinct_calls(read_table(spark, root, "model_responses"))
+    calls = rs.distinct_calls(read_table(spark, root, "model_responses"), "response")
     return calls.select("response_id", C.by_name(name, "response").alias("predictions"))
 
 
@@ -90,8 +90,9 @@ def health_check_daily(spark: SparkSession, root: str) -> DataFrame:
     record_id = hot["record_id"]
     gold = (read_table(spark, root, "annotated_records").where(F.col("record_id") == F.lit(record_id))
             .select(entity_set(span_texts("spans")).alias("g")).first())
-    gold_set = F.array_sort(F.array(*[F.lit(x) for x in (gold["g"] if gold else [])]).cast("array<string>"))
-    calls = rs.distinct_calls(responses.where(F.col("record_id") == F.lit(record_id)))
+    gold_set = F.sort_array(F.array(*[F.lit(x) for x in (gold["g"] if gold else [])]).cast("array<string>"))
+    calls = rs.distinct_calls(responses.where(F.col("record_id") == F.lit(record_id)),
+                              "endpoint", "requested_at", "status", "response")
     return rs.daily_health(calls, gold_set)
 
 

@@ -108,7 +108,7 @@ def extractor_fit_logistic(spark: SparkSession, root: str, num_features: int = 1
     test = test_records(spark, root)
     predicted = model.transform(hasher.transform(_labelled_words(test))).where(F.col("prediction") == 1.0)
     found = (predicted.groupBy("record_id")
-             .agg(F.array_sort(F.collect_list(F.struct("pos", "token"))).alias("hits")))
+             .agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("hits")))
     words = F.coalesce(F.transform("hits", lambda h: h["token"]), empty_strings())
     rows = (test.select("record_id", entity_set(span_texts("spans")).alias("gold_set"))
             .join(found, "record_id", "left")
