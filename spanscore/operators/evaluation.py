@@ -159,3 +159,64 @@ def row_deltas(scored: DataFrame, run_a: int, run_b: int) -> DataFrame:
     outcome = F.when(lhs > rhs, "better").when(lhs < rhs, "worse").otherwise("same")
     return both.select("record_id", "precision_a", "recall_a", "precision_b", "recall_b",
                        outcome.alias("outcome"))
+
+
+def cleaner_sensitivity(latest: DataFrame, runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Macro precision and recall of every run under each of the four cleaners.
+
+    One pass: each latest answer is cleaned four ways in the same projection,
+    the four predicted sets are exploded next to the gold set, and one
+    aggregate groups by run and cleaner.  ``is_run_cleaner`` marks the
+    cleaner the run itself names.
+    """
+    gold = gold_sets(records)
+    per_cleaner = F.array(*[F.struct(F.lit(n).alias("cleaner"),
+                                     entity_set(C.by_name(n, "response")).alias("pred_set"))
+                            for n in C.CLEANERS])
+    rows = (latest.join(gold, "record_id", "left")
+            .select("run_id", F.coalesce("gold_set", empty_strings()).alias("gold_set"),
+                    F.explode(per_cleaner).alias("c"))
+            .select("run_id", "gold_set", "c.cleaner", "c.pred_set"))
+    scored = macro_scores(row_scores(rows), "run_id", "cleaner")
+    own = run_cleaners(runs).withColumnRenamed("cleaner", "own")
+    return (scored.join(own, "run_id", "left")
+            .select("run_id", "cleaner",
+                    (F.col("cleaner") == F.coalesce("own", F.lit("strict_list"))).alias("is_run_cleaner"),
+                    "n_rows", "precision", "recall"))
+
+
+def score_intervals(scored: DataFrame, *by: str) -> DataFrame:
+    """Macro precision and recall with the standard error of each mean.
+
+    The standard error is the sample standard deviation of the row scores
+    over the square root of the row count (NULL for a single row); the
+    moments merge across tasks, so this is one partial aggregate.
+    """
+    n = F.count(F.lit(1))
+    return scored.groupBy(*by).agg(
+        n.alias("n_rows"),
+        F.avg("precision").alias("precision"),
+        (F.stddev_samp("precision") / F.sqrt(n)).alias("precision_se"),
+        F.avg("recall").alias("recall"),
+        (F.stddev_samp("recall") / F.sqrt(n)).alias("recall_se"))
+
+
+def paired_comparison(deltas: DataFrame) -> DataFrame:
+    """Summary of a record-by-record comparison of run B against run A.
+
+    Counts of better, worse and same records, and the mean paired
+    differences of precision and recall (B minus A) with their standard
+    errors, over the records both runs scored.
+    """
+    dp = F.col("precision_b") - F.col("precision_a")
+    dr = F.col("recall_b") - F.col("recall_a")
+    n = F.count(F.lit(1))
+    return deltas.agg(
+        n.alias("n_records"),
+        F.count(F.when(F.col("outcome") == "better", 1)).alias("n_better"),
+        F.count(F.when(F.col("outcome") == "worse", 1)).alias("n_worse"),
+        F.count(F.when(F.col("outcome") == "same", 1)).alias("n_same"),
+        F.avg(dp).alias("mean_delta_precision"),
+        (F.stddev_samp(dp) / F.sqrt(n)).alias("se_delta_precision"),
+        F.avg(dr).alias("mean_delta_recall"),
+        (F.stddev_samp(dr) / F.sqrt(n)).alias("se_delta_recall"))

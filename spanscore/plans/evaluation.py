@@ -94,3 +94,22 @@ def prompt_variant_comparison(spark: SparkSession, root: str) -> DataFrame:
     templates = F.broadcast(read_table(spark, root, "prompt_templates").select("prompt_id", "name", "version"))
     return (per_prompt.join(templates, "prompt_id", "left")
             .select("prompt_id", "name", "version", "n_runs", "n_rows", "precision", "recall"))
+
+
+def cleaner_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's macro scores under each of the four cleaners, marking the run's own."""
+    from spanscore.operators import responses as rs
+    responses, runs, records = (read_table(spark, root, n)
+                                for n in ("model_responses", "tracker_runs", "annotated_records"))
+    return ev.cleaner_sensitivity(rs.latest_calls(responses), runs, records)
+
+
+def run_score_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's macro precision and recall with the standard error of each mean."""
+    return ev.score_intervals(scored(spark, root), "run_id")
+
+
+def paired_run_comparison(spark: SparkSession, root: str, run_a: int | None = None,
+                          run_b: int | None = None) -> DataFrame:
+    """Whether run B beats run A beyond noise: paired differences over shared records."""
+    return ev.paired_comparison(side_by_side_row_deltas(spark, root, run_a, run_b))
