@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spanscore.functions.common import as_col
 
-# White space for sentence normalisation: space, tab, newline, carriage return.
-SENTENCE_SPACE = r"[ \t\n\r]+"
+# White space for sentence normalisation: space, tab and newline.
+SENTENCE_SPACE = r"[ \t\n]+"
 
 
 def normalized_sentence(sentence) -> Column:
@@ -18,7 +18,7 @@ def normalized_sentence(sentence) -> Column:
     same value; NULL stays NULL.
     """
     s = as_col(sentence)
-    stripped = F.regexp_replace(s, r"^[ \t\n\r]+|[ \t\n\r]+$", "")
+    stripped = F.regexp_replace(s, r"^[ \t\n]+|[ \t\n]+$", "")
     return F.lower(F.regexp_replace(stripped, SENTENCE_SPACE, " "))
 
 

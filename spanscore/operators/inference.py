@@ -22,12 +22,14 @@ from spanscore.models import ModelFactory
 from spanscore.sources.tables import Workspace
 
 
-def model_udf(model_factory: ModelFactory, calls: Accumulator | None = None):
+def model_udf(model_factory: ModelFactory, calls: Accumulator | None = None, batch_size: int | None = None):
     """A nondeterministic pandas UDF ``prompt -> response`` around a model.
 
-    NULL prompts are not sent to the model and give NULL.  A model that
-    returns a batch of the wrong length fails the task.  ``calls``, when
-    given, counts prompts sent to the model.
+    NULL prompts are not sent to the model and give NULL.  ``batch_size``
+    caps the number of prompts per model call (Arrow batches are split);
+    by default a whole Arrow batch is one call.  A model that returns a
+    batch of the wrong length fails the task.  ``calls``, when given,
+    counts prompts sent to the model.
     """
 
     from pyspark.sql import SparkSession
@@ -46,9 +48,14 @@ def model_udf(model_factory: ModelFactory, calls: Accumulator | None = None):
                 if model is None:
                     model = model_factory()
                 todo = prompts[mask].tolist()
-                answers = list(model(todo))
-                if len(answers) != len(todo):
-                    raise ValueError(f"model returned {len(answers)} answers for {len(todo)} prompts")
+                step = batch_size or len(todo)
+                answers = []
+                for start in range(0, len(todo), step):
+                    chunk = todo[start:start + step]
+                    got = list(model(chunk))
+                    if len(got) != len(chunk):
+                        raise ValueError(f"model returned {len(got)} answers for {len(chunk)} prompts")
+                    answers.extend(got)
                 out[mask] = answers
                 if calls is not None:
                     calls.add(len(todo))
@@ -58,9 +65,17 @@ def model_udf(model_factory: ModelFactory, calls: Accumulator | None = None):
 
 
 def batch_infer(df: DataFrame, model_factory: ModelFactory, prompt_col: str = "prompt",
-                output_col: str = "response", calls: Accumulator | None = None) -> DataFrame:
-    """Add one model response per row of ``df``; other columns pass through."""
-    return df.withColumn(output_col, model_udf(model_factory, calls)(F.col(prompt_col)))
+                output_col: str = "response", calls: Accumulator | None = None,
+                batch_size: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Add one model response per row of ``df``; other columns pass through.
+
+    ``num_partitions`` spreads the rows round-robin over that many tasks
+    first, which sets how many model calls run at once (size it to what the
+    serving endpoint can take); ``batch_size`` caps prompts per call.
+    """
+    if num_partitions:
+        df = df.repartition(num_partitions)
+    return df.withColumn(output_col, model_udf(model_factory, calls, batch_size)(F.col(prompt_col)))
 
 
 def infer_to_table(ws: Workspace, df: DataFrame, table: str, model_factory: ModelFactory,

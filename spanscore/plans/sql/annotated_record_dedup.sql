@@ -1,5 +1,5 @@
 WITH normalized AS (
-  SELECT record_id, lower(regexp_replace(regexp_replace(sentence, '^[ \t\n\r]+|[ \t\n\r]+$', '', 'g'), '[ \t\n\r]+', ' ', 'g')) AS norm
+  SELECT record_id, lower(regexp_replace(regexp_replace(sentence, '^[ \t\n]+|[ \t\n]+$', '', 'g'), '[ \t\n]+', ' ', 'g')) AS norm
   FROM annotated_records
 )
 SELECT min(record_id) AS record_id, norm AS norm_sentence, count(*)::BIGINT AS n_copies

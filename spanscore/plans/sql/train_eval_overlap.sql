@@ -1,5 +1,5 @@
 WITH normalized AS (
-  SELECT record_id, split, sentence, lower(regexp_replace(regexp_replace(sentence, '^[ \t\n\r]+|[ \t\n\r]+$', '', 'g'), '[ \t\n\r]+', ' ', 'g')) AS norm
+  SELECT record_id, split, sentence, lower(regexp_replace(regexp_replace(sentence, '^[ \t\n]+|[ \t\n]+$', '', 'g'), '[ \t\n]+', ' ', 'g')) AS norm
   FROM annotated_records
 ), train AS (
   SELECT norm, count(*)::BIGINT AS n_train_matches, min(record_id) AS first_train_id

@@ -151,3 +151,13 @@ def test_only_inference_leaves_the_jvm(spark, sf_small, capsys):
     df = spark.createDataFrame([("x",)], "prompt string")
     inf.batch_infer(df, RuleListModelFactory(instruction)).explain()
     assert "ArrowEval" in capsys.readouterr().out
+
+
+def test_batch_size_and_parallelism_keep_answers(spark, sf_small):
+    instruction = prompt_text(spark, sf_small, 101)
+    prompts = (spark.read.parquet(f"{sf_small}/annotated_records.parquet").where(F.col("split") == "test")
+               .select("record_id", F.concat(F.lit(instruction), "sentence").alias("prompt")))
+    factory = RuleListModelFactory(instruction)
+    plain = _rows(inf.batch_infer(prompts, factory).select("record_id", "response"))
+    chunked = _rows(inf.batch_infer(prompts, factory, batch_size=3, num_partitions=5).select("record_id", "response"))
+    assert plain == chunked
