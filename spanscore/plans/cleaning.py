@@ -103,7 +103,6 @@ def response_log_validation(spark: SparkSession, root: str, ws=None) -> DataFram
     ws = ws or Workspace(spark)
     responses, runs, records = (read_table(spark, root, n)
                                 for n in ("model_responses", "tracker_runs", "annotated_records"))
-    checked = ws.overwrite(rs.validate_calls(responses, runs, records), "calls_checked")
-    ws.overwrite(checked.where("is_valid").drop("reasons", "is_valid"), "calls_valid")
-    ws.overwrite(checked.where("NOT is_valid"), "calls_quarantine")
+    checked = ws.write_checked(rs.validate_calls(responses, runs, records), "calls_checked",
+                               "calls_valid", "calls_quarantine")
     return checked.select("response_id", "is_valid", "reasons")

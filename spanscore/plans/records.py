@@ -85,9 +85,8 @@ def ingest_rerun_noop(spark: SparkSession, root: str, ws: Workspace | None = Non
 def annotated_record_validation(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     """Validate records; valid ones go on to the clean table, failures to quarantine."""
     ws = ws or Workspace(spark)
-    checked = ws.overwrite(rec.validate_records(_records(spark, root)), "records_checked")
-    ws.overwrite(checked.where("is_valid").drop("reasons", "is_valid"), "records_clean")
-    ws.overwrite(checked.where("NOT is_valid"), "records_quarantine")
+    checked = ws.write_checked(rec.validate_records(_records(spark, root)), "records_checked",
+                               "records_clean", "records_quarantine")
     return checked.select("record_id", "is_valid", "reasons")
 
 
@@ -129,8 +128,8 @@ def gold_label_coverage(spark: SparkSession, root: str) -> DataFrame:
 def chat_table_validation(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     """Validate vendor chat examples; failures are written to a quarantine table."""
     ws = ws or Workspace(spark)
-    checked = ch.validate_chats(read_table(spark, root, "chat_examples"))
-    ws.overwrite(checked.where("NOT is_valid"), "chat_quarantine")
+    checked = ws.write_checked(ch.validate_chats(read_table(spark, root, "chat_examples")), "chat_checked",
+                               "chat_valid", "chat_quarantine")
     return checked.select("example_id", "is_valid", "reasons")
 
 

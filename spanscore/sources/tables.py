@@ -124,6 +124,25 @@ class Workspace:
         self.spark.catalog.refreshTable(f"{self.name}.{name}")
         return self.read(name)
 
+    def write_checked(self, checked: DataFrame, name: str, valid: str | None, quarantine: str) -> DataFrame:
+        """Save validated rows once, partitioned by ``is_valid``, with views for each side.
+
+        ``checked`` has ``is_valid`` and ``reasons`` columns.  View ``valid``
+        holds the passing rows without the check columns (skipped when
+        ``None``); view ``quarantine`` holds the failing rows with their
+        reasons.  Each view reads only its own partition, so passing rows
+        on and quarantining the rest costs one write and no re-read.
+        """
+        table = self.overwrite(checked, name, partition_by=["is_valid"])
+        source = self.table(name)
+        if valid is not None:
+            keep = ", ".join(f"`{c}`" for c in checked.columns if c not in ("is_valid", "reasons"))
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(valid)} AS "
+                           f"SELECT {keep} FROM {source} WHERE is_valid")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table(quarantine)} AS "
+                       f"SELECT * FROM {source} WHERE NOT is_valid")
+        return table
+
     def recreate(self, df: DataFrame, name: str, ddl_columns: str) -> DataFrame:
         """Drop table ``name``, create it with the declared columns, insert ``df``.
 

@@ -161,3 +161,27 @@ def test_runs_are_logged(spark, sf_small, name):
     assert {r["metric"] for r in logged} == {"precision", "recall"}
     n_test = int((brute.table(sf_small, "annotated_records").split == "test").sum())
     assert all(r["n_rows"] == n_test for r in out)
+
+
+@pytest.mark.parametrize("job, valid, quarantine, key", [
+    ("annotated_record_validation", "records_clean", "records_quarantine", "record_id"),
+    ("chat_table_validation", "chat_valid", "chat_quarantine", "example_id"),
+])
+def test_validation_splits_rows_once(spark, odd, job, valid, quarantine, key):
+    ws = Workspace(spark)
+    checked = getattr(records, job)(spark, odd, ws=ws).collect()
+    good = {r[key] for r in checked if r["is_valid"]}
+    bad = {r[key]: r["reasons"] for r in checked if not r["is_valid"]}
+    assert bad and good
+    assert {r[key] for r in ws.read(valid).collect()} == good
+    assert "reasons" not in ws.read(valid).columns
+    assert {r[key]: r["reasons"] for r in ws.read(quarantine).collect()} == bad
+
+
+def test_call_validation_splits_rows_once(spark, odd):
+    from spanscore.plans.cleaning import response_log_validation
+    ws = Workspace(spark)
+    checked = response_log_validation(spark, odd, ws=ws).collect()
+    bad = {r["response_id"] for r in checked if not r["is_valid"]}
+    assert {r["response_id"] for r in ws.read("calls_quarantine").collect()} == bad
+    assert ws.read("calls_valid").count() == len(checked) - len(bad)
