@@ -13,6 +13,7 @@ from spanscore.functions.entities import entity_set, span_texts, to_json_list
 from spanscore.operators import evaluation as ev
 from spanscore.operators import lexicon as lx
 from spanscore.plans.common import test_records
+from spanscore.session import shared_dir
 from spanscore.sources.tables import Workspace, read_table
 
 
@@ -33,13 +34,16 @@ def extractor_apply_lexicon(spark: SparkSession, root: str, threshold=Decimal("0
 def lexicon_threshold_sweep(spark: SparkSession, root: str, thresholds=lx.THRESHOLDS) -> DataFrame:
     """Fit and score the lexicon at several thresholds in one pass.
 
-    Word statistics are computed once.  Each test record is joined once to
+    Word statistics are computed once and checkpointed.  Each test record is joined once to
     the statistics of its words; the lexicons of all thresholds are then
     filters over that one array, so the sweep costs one join and one
     aggregate instead of one pipeline per threshold.
     """
     records = read_table(spark, root, "annotated_records")
-    stats = lx.word_stats(records)
+    # One row per distinct word: materialised once so that the lexicon sizes
+    # and the per-record hits do not each recount the train sentences.
+    shared_dir(spark)
+    stats = lx.word_stats(records).checkpoint(eager=True)
     test = test_records(spark, root)
     hits = lx.lexicon_hits(test, stats, "n_examples", "n_gold")
     per_record = (test.select("record_id", entity_set(span_texts("spans")).alias("gold_set"))
