@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
 from spanscore.functions.common import empty_strings
-from spanscore.functions.entities import entity_set, span_texts, to_json_list
+from spanscore.functions.entities import ascii_lower, distinct_lower_words, entity_set, span_texts, to_json_list
 from spanscore.operators import evaluation as ev
 from spanscore.operators import lexicon as lx
 from spanscore.plans.common import test_records
@@ -83,7 +85,6 @@ def _token_features(token) -> F.Column:
 
 
 def _labelled_words(records: DataFrame) -> DataFrame:
-    from spanscore.functions.entities import ascii_lower, distinct_lower_words
     gold = F.transform(F.filter(span_texts("spans"), lambda x: x.isNotNull()), lambda x: ascii_lower(x))
     rows = records.select("record_id", F.posexplode(distinct_lower_words("sentence")).alias("pos", "token"),
                           F.coalesce(gold, empty_strings()).alias("gold"))
@@ -102,9 +103,6 @@ def extractor_fit_logistic(spark: SparkSession, root: str, num_features: int = 1
     L-BFGS).  Each test record gets the JSON list of its words classified
     as entities, in order of first occurrence, and its row scores.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import HashingTF
-
     records = read_table(spark, root, "annotated_records")
     train = records.where((F.col("split") == "train") & F.col("sentence").isNotNull())
     hasher = HashingTF(inputCol="features_raw", outputCol="features", numFeatures=num_features, binary=True)

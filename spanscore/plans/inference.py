@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
-from spanscore.functions.common import empty_strings
 from spanscore.functions.entities import entity_set, span_texts
 from spanscore.functions.text import prompt
 from spanscore.models import ModelFactory, RuleListModelFactory
