@@ -183,7 +183,8 @@ def retry_until_complete(ws: Workspace, state: DataFrame, prompts: DataFrame, mo
     usable when its status is ``ok`` and it has a response.  Each pass
     answers only the unusable rows, stamps them with the next attempt and
     the pass number, and rewrites the state table; a model error fails the
-    pass's rows, which the next pass retries.
+    pass's rows, which the next pass retries.  Rows without a prompt cannot
+    be sent and keep their latest call.
     """
     key = [c for c in prompts.columns if c != "prompt"]
     start = (prompts.join(state, key, "left")
@@ -191,15 +192,17 @@ def retry_until_complete(ws: Workspace, state: DataFrame, prompts: DataFrame, mo
                      F.lit(0).alias("pass")))
     current = ws.overwrite(start, table)
     usable = (F.col("status") == "ok") & F.col("response").isNotNull()
+    # A row without a prompt cannot be sent; it stays as it is.
+    retry = ~F.coalesce(usable, F.lit(False)) & F.col("prompt").isNotNull()
     for n in range(1, max_passes + 1):
-        pending = current.where(~F.coalesce(usable, F.lit(False)))
+        pending = current.where(retry)
         if pending.isEmpty():
             break
         answered = inf.batch_infer(pending.select(*key, "prompt", "attempt"), _guarded(model_factory))
         redo = answered.select(*key, "prompt", (F.col("attempt") + 1).alias("attempt"),
                                F.when(F.col("response").isNotNull(), "ok").otherwise("empty").alias("status"),
                                "response", F.lit(n).alias("pass"))
-        kept = current.where(F.coalesce(usable, F.lit(False)))
+        kept = current.where(~retry)
         current = ws.overwrite(kept.unionByName(redo).checkpoint(eager=True), table)
     return current.drop("prompt")
 

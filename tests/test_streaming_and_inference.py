@@ -161,3 +161,53 @@ def test_batch_size_and_parallelism_keep_answers(spark, sf_small):
     plain = _rows(inf.batch_infer(prompts, factory).select("record_id", "response"))
     chunked = _rows(inf.batch_infer(prompts, factory, batch_size=3, num_partitions=5).select("record_id", "response"))
     assert plain == chunked
+
+
+class _FlakyFactory:
+    """Model whose calls fail at random half of the time, to exercise the resend passes."""
+
+    def __init__(self, instruction):
+        self.instruction = instruction
+
+    def __call__(self):
+        import random
+        model = RuleListModel(self.instruction)
+
+        def call(prompts):
+            if random.random() < 0.5:
+                raise RuntimeError("endpoint unavailable")
+            return model(prompts)
+        return call
+
+
+def test_retry_until_complete(spark, sf_mid):
+    import sys
+
+    from pyspark import cloudpickle
+
+    from spanscore.plans.common import default_run_pair, latest_of_run
+    # The flaky model lives in this test module, which workers cannot import.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ws = Workspace(spark)
+    instruction = prompt_text(spark, sf_mid, 101)
+    out = inference.inference_retry_until_complete(spark, sf_mid, max_passes=30,
+                                                   model_factory=_FlakyFactory(instruction), ws=ws).collect()
+    recs = brute.table(sf_mid, "annotated_records")
+    test = recs[recs.split == "test"]
+    assert len(out) == len(test)
+    by_id = {r["record_id"]: r for r in out}
+    run_id = default_run_pair(spark, sf_mid)[0]
+    before = {r["record_id"]: r for r in latest_of_run(spark, sf_mid, run_id).collect()}
+    model = RuleListModel(instruction)
+    resent = 0
+    for r in test.itertuples():
+        row, b = by_id[r.record_id], before.get(r.record_id)
+        if b is not None and b["status"] == "ok" and b["response"] is not None:
+            assert (row["pass"], row["response"], row["attempt"]) == (0, b["response"], b["attempt"])
+        elif r.sentence is None:
+            assert row["pass"] == 0 and row["response"] is None
+        else:
+            resent += 1
+            assert row["status"] == "ok" and row["pass"] > 0
+            assert row["response"] == model.answer(instruction + r.sentence)
+    assert resent > 0
