@@ -2,7 +2,7 @@ WITH calls AS (
   SELECT DISTINCT ON (response_id) * FROM model_responses
 )
 SELECT endpoint,
-       make_timestamp((epoch_us(requested_at) // 3600000000) * 3600000000) AS hour,
+       to_timestamp((epoch_us(requested_at) // 3600000000) * 3600) AS hour,
        count(*)::BIGINT AS n_calls,
        count(*) FILTER (WHERE status = 'ok')::BIGINT AS n_ok,
        coalesce(sum(output_tokens), 0)::BIGINT AS output_tokens,
