@@ -18,6 +18,21 @@ def _records(spark, root):
     return read_table(spark, root, "annotated_records")
 
 
+def table_scan(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Scan the annotated records as a catalog table, selecting the columns a job reads."""
+    ws = ws or Workspace(spark)
+    table, = ws.register_inputs(root, "annotated_records")
+    return spark.table(table).select("record_id", "split", "sentence")
+
+
+def table_overwrite(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Save the examples of both splits as one table, twice; the second write replaces the first."""
+    ws = ws or Workspace(spark)
+    ex = rec.examples(_records(spark, root))
+    ws.overwrite(ex, "examples")
+    return ws.overwrite(ex, "examples")
+
+
 def span_entities(spark: SparkSession, root: str) -> DataFrame:
     """Ordered list of entity texts of each record."""
     return _records(spark, root).select("record_id", span_texts("spans").alias("entities"))

@@ -72,6 +72,20 @@ class Workspace:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.name}.{name}")
 
+    def register_inputs(self, root: str, *names: str) -> list[str]:
+        """Register input tables under ``root`` as external catalog tables.
+
+        Each ``<root>/<name>.parquet`` becomes table ``name`` of this
+        namespace with its declared schema, so it can be scanned with
+        ``spark.table`` or SQL; nothing is copied.
+        """
+        self.ensure()
+        for name in names:
+            if not self.exists(name):
+                self.spark.catalog.createTable(f"{self.name}.{name}", path=f"{root.rstrip('/')}/{name}.parquet",
+                                               source="parquet", schema=SCHEMAS[name])
+        return [self.table(n) for n in names]
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.table(name))
 

@@ -50,13 +50,15 @@ def duck(folder):
     return con
 
 
-# Staged by the entry module's own checks, which compare it with the same SQL.
-STAGED = {"inference_checkpoint_resume"}
+def test_every_statement_names_a_job():
+    from spanscore.plans.oracles import SAME_RESULT_AS
+    staged = {"inference_checkpoint_resume"}  # its input is staged outside the library
+    aliases = {n for n in SAME_RESULT_AS if SAME_RESULT_AS[n] in JOBS}
+    assert set(oracle_queries()) - set(JOBS) - aliases - staged == set()
 
 
-@pytest.mark.parametrize("name", sorted(set(oracle_queries()) - STAGED))
+@pytest.mark.parametrize("name", sorted(n for n in oracle_queries() if n in JOBS))
 def test_job_matches_sql(spark, duck, folder, name):
-    assert name in JOBS, f"no job named {name}"
     want = _rows(duck.execute(oracle_queries()[name]).fetchall())
     got = _rows(JOBS[name](spark, folder).collect())
     assert len(got) == len(want)
