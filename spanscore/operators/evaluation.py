@@ -39,18 +39,25 @@ def gold_sets(records: DataFrame, *extra: str) -> DataFrame:
     return records.select("record_id", entity_set(span_texts("spans")).alias("gold_set"), *extra)
 
 
+# Name of an optional flag column: whether the record exists in the records table.
+IN_RECORDS = "in_records"
+
+
 def entity_sets(predictions: DataFrame, records: DataFrame, *extra: str) -> DataFrame:
     """Lower-cased predicted and gold sets per (run_id, record_id).
 
     A record missing from ``records`` has an empty gold set; ``extra``
-    names record columns (such as sentence or corpus) to carry along.
+    names record columns (such as sentence or corpus) to carry along, and
+    may include :data:`IN_RECORDS` to flag rows whose record exists.
     """
-    gold = gold_sets(records, *extra)
+    carried = [c for c in extra if c != IN_RECORDS]
+    gold = gold_sets(records, *carried)
     joined = predictions.join(gold, "record_id", "left")
+    flags = [F.col("gold_set").isNotNull().alias(IN_RECORDS)] if IN_RECORDS in extra else []
     return joined.select("run_id", "record_id",
                          entity_set("predictions").alias("pred_set"),
                          F.coalesce("gold_set", empty_strings()).alias("gold_set"),
-                         *extra)
+                         *carried, *flags)
 
 
 def row_scores(sets: DataFrame, pred_set: str = "pred_set", gold_set: str = "gold_set") -> DataFrame:

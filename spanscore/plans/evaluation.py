@@ -37,8 +37,13 @@ def run_scoreboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def macro_scores_by_corpus(spark: SparkSession, root: str) -> DataFrame:
-    """Macro precision and recall per run and corpus of the scored records."""
-    return ev.macro_scores(scored(spark, root, "corpus"), "run_id", "corpus")
+    """Macro precision and recall per run and corpus of the scored records.
+
+    Only rows whose record is in the records table have a corpus; the
+    existence flag comes from the join the scoring chain already makes.
+    """
+    rows = scored(spark, root, "corpus", ev.IN_RECORDS).where(F.col(ev.IN_RECORDS))
+    return ev.macro_scores(rows, "run_id", "corpus")
 
 
 def empty_prediction_rate(spark: SparkSession, root: str) -> DataFrame:

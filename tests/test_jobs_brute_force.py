@@ -184,3 +184,16 @@ def test_lexicon_apply_and_sweep(spark, folder):
     assert sweep[0.5]["n_rows"] == len(test)
     sizes = [sweep[round(k / 10, 2)]["lexicon_size"] for k in range(1, 10)]
     assert sizes == sorted(sizes, reverse=True)
+
+
+def test_scores_by_corpus_skip_unknown_records(spark):
+    from spanscore.operators import evaluation as ev
+    # Made-up rows: run 1 answered records 10 (known, corpus "c") and 99 (not in the records table).
+    preds = spark.createDataFrame([(1, 10, ["a"]), (1, 99, ["a"])], "run_id long, record_id long, predictions array<string>")
+    recs = spark.createDataFrame([(10, "c", [("a",)])], "record_id long, corpus string, spans array<struct<text:string>>")
+    sets = ev.entity_sets(preds, recs, "corpus", ev.IN_RECORDS)
+    rows = {r["record_id"]: r for r in sets.collect()}
+    assert rows[10]["in_records"] and not rows[99]["in_records"]
+    scored = ev.row_scores(sets).where("in_records")
+    out = ev.macro_scores(scored, "run_id", "corpus").collect()
+    assert [(r["corpus"], r["n_rows"], r["precision"]) for r in out] == [("c", 1, 1.0)]
