@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
+from spanscore.functions.common import RUN_BUCKETS, run_bucket
 from spanscore.functions.entities import entity_set, span_texts
 from spanscore.functions.text import prompt
 from spanscore.models import ModelFactory, RuleListModelFactory
@@ -139,27 +140,31 @@ def finetuned_side_by_side_eval(spark: SparkSession, root: str, run_id: int | No
 
 
 def _latest_with_time(responses: DataFrame) -> DataFrame:
+    """Latest call per (run_id, record_id), keeping the request time used to order calls."""
     return (responses.groupBy(*rs.KEY)
             .agg(F.max(F.struct("attempt", "requested_at", "response_id", "status", "response")).alias("c"))
             .select(*rs.KEY, "c.response_id", "c.attempt", "c.status", "c.response", "c.requested_at"))
 
 
-def merge_latest_calls(ws: Workspace, table: str, batch: DataFrame) -> DataFrame:
+def merge_latest_calls(ws: Workspace, table: str, batch: DataFrame, buckets: int = RUN_BUCKETS) -> DataFrame:
     """Upsert a batch of logged calls into a results table keyed by (run_id, record_id).
 
-    The table is partitioned by run_id.  Only the partitions of runs present
-    in the batch are rewritten: their stored rows and the batch are reduced
-    to the latest call per key (attempt, then request time, then id), the
-    result is checkpointed to cut it loose from the files it replaces, and
-    those partitions are overwritten.  Merging the same batch again gives
-    the same table.
+    The table is partitioned by run bucket.  Only the buckets of runs
+    present in the batch are rewritten (the semi-join on the partition
+    column prunes the others at the scan): their stored rows and the batch
+    are reduced to the latest call per key (attempt, then request time, then
+    id), the result is checkpointed to cut it loose from the files it
+    replaces, and those partitions are overwritten.  Merging the same batch
+    again gives the same table.
     """
-    incoming = _latest_with_time(batch)
+    incoming = _latest_with_time(batch).withColumn("run_bucket", run_bucket(buckets))
     if not ws.exists(table):
-        return ws.overwrite(incoming, table, partition_by=["run_id"])
+        return ws.overwrite(incoming, table, partition_by=["run_bucket"])
     current = ws.read(table)
-    touched = current.join(incoming.select("run_id").distinct(), "run_id", "left_semi")
-    merged = _latest_with_time(touched.unionByName(incoming)).checkpoint(eager=True)
+    touched = current.join(incoming.select("run_bucket").distinct(), "run_bucket", "left_semi")
+    merged = (_latest_with_time(touched.drop("run_bucket").unionByName(incoming.drop("run_bucket")))
+              .withColumn("run_bucket", run_bucket(buckets))
+              .checkpoint(eager=True))
     return ws.overwrite_partitions(merged, table)
 
 
@@ -169,7 +174,7 @@ def response_merge_upsert(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF,
     ws = ws or Workspace(spark)
     responses = read_table(spark, root, "model_responses")
     ts = F.lit(cutoff).cast("timestamp")
-    ws.overwrite(_latest_with_time(responses.where(F.col("logged_at") < ts)), "results", partition_by=["run_id"])
+    merge_latest_calls(ws, "results", responses.where(F.col("logged_at") < ts))
     merged = merge_latest_calls(ws, "results", responses.where(F.col("logged_at") >= ts))
     return merged.select("run_id", "record_id", "response_id", "attempt", "status", "response")
 

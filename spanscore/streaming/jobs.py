@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
+from spanscore.functions.common import run_bucket
 from spanscore.functions.entities import entity_set
 from spanscore.functions.text import prompt
 from spanscore.models import ModelFactory
@@ -216,16 +217,15 @@ def run_scores(spark: SparkSession, folder: str, ws: Workspace, runs: DataFrame,
               .select("run_id", "record_id", "c.precision", "c.recall"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("run_bucket", run_bucket())
         if not ws.exists("run_latest_scores"):
-            rows = ws.overwrite(batch, "run_latest_scores", partition_by=["run_id"])
-            touched = rows
+            touched = ws.overwrite(batch, "run_latest_scores", partition_by=["run_bucket"])
         else:
             current = ws.read("run_latest_scores")
-            kept = (current.join(batch.select("run_id").distinct(), "run_id", "left_semi")
+            kept = (current.join(batch.select("run_bucket").distinct(), "run_bucket", "left_semi")
                     .join(batch.select("run_id", "record_id"), ["run_id", "record_id"], "left_anti"))
-            merged = kept.unionByName(batch).checkpoint(eager=True)
-            ws.overwrite_partitions(merged, "run_latest_scores")
-            touched = merged
+            touched = kept.unionByName(batch).checkpoint(eager=True)
+            ws.overwrite_partitions(touched, "run_latest_scores")
         replace_rows(ws, "run_scores", ev.macro_scores(touched, "run_id"), ["run_id"], batch_id)
 
     _run_available(latest.writeStream.outputMode("update").foreachBatch(write), ws.path("run_scores_checkpoint"))
