@@ -33,17 +33,22 @@ from spanscore.sources.schemas import SCHEMAS
 from spanscore.sources.tables import Workspace
 
 
+# Files per micro-batch unless a job says otherwise: a backlog is processed
+# in bounded batches instead of one batch holding everything.
+MAX_FILES_PER_TRIGGER = 128
+
+
 def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                 glob: str | None = None) -> DataFrame:
     """Stream the parquet files of input table ``name`` landing in ``folder``.
 
     ``glob`` selects the files (default ``<name>*.parquet``), so a folder can
-    hold the files of several tables.
+    hold the files of several tables; ``max_files_per_trigger`` bounds a
+    micro-batch (default :data:`MAX_FILES_PER_TRIGGER`).
     """
     reader = (spark.readStream.schema(SCHEMAS[name])
               .option("pathGlobFilter", glob or f"{name}*.parquet"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
     return reader.parquet(folder)
 
 

@@ -211,3 +211,12 @@ def test_retry_until_complete(spark, sf_mid):
             assert row["status"] == "ok" and row["pass"] > 0
             assert row["response"] == model.answer(instruction + r.sentence)
     assert resent > 0
+
+
+def test_backlog_in_bounded_batches(spark, odd, landing):
+    ws = Workspace(spark)
+    _land(spark, odd, "training_events", landing, 0, "seq")
+    _land(spark, odd, "training_events", landing, 1, "seq")
+    streamed = _rows(sj.run_status(spark, landing, ws, max_files_per_trigger=1))
+    assert streamed == _rows(runs.training_run_status(spark, odd))
+    assert ws.read("run_status").agg(F.max("applied_batch")).first()[0] == 1
