@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pathlib
+import shutil
+import site
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,11 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def fresh_location(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared folder for one job's outputs."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -66,11 +63,6 @@ def ship_package(spark: SparkSession) -> None:
     the shared folder and added with ``addPyFile``, which is how Spark hands
     Python code to executors.
     """
-    import importlib.util
-    import pathlib
-    import shutil
-    import site
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
@@ -79,7 +71,6 @@ def ship_package(spark: SparkSession) -> None:
     if any(parent in installed for parent in package_dir.parents):
         _SHIPPED.add(sc.applicationId)
         return
-    assert importlib.util.find_spec(package_dir.name) is not None
     target = local_folder(f"{shared_dir(spark)}/pyfiles/{sc.applicationId}")
     pathlib.Path(target).mkdir(parents=True, exist_ok=True)
     archive = shutil.make_archive(f"{target}/{package_dir.name}", "zip",
