@@ -109,7 +109,8 @@ def version_number(version) -> F.Column:
 
 def latest_versions(versions: DataFrame, wanted: DataFrame) -> DataFrame:
     """Highest registered version per wanted model name; 1 when none is 1 or more."""
-    best = versions.groupBy("model_name").agg(F.max(version_number("version")).alias("v"))
+    # One row per registered model: the registry export is a small fixed table.
+    best = F.broadcast(versions.groupBy("model_name").agg(F.max(version_number("version")).alias("v")))
     return (wanted.join(best, "model_name", "left")
             .select("model_name", F.greatest(F.coalesce("v", F.lit(1)), F.lit(1)).cast("bigint")
                     .alias("latest_version")))

@@ -57,9 +57,7 @@ def latest_model_version(spark: SparkSession, root: str, extra_names=("absent-mo
     names = read_table(spark, root, "tracker_runs").select("model_name")
     if extra_names:
         names = names.unionByName(spark.createDataFrame([(n,) for n in extra_names], "model_name string"))
-    # The registry export is a small fixed table.
-    versions = F.broadcast(read_table(spark, root, "model_versions"))
-    return rn.latest_versions(versions, names.distinct())
+    return rn.latest_versions(read_table(spark, root, "model_versions"), names.distinct())
 
 
 def training_run_status(spark: SparkSession, root: str) -> DataFrame:
