@@ -220,3 +220,28 @@ def test_backlog_in_bounded_batches(spark, odd, landing):
     streamed = _rows(sj.run_status(spark, landing, ws, max_files_per_trigger=1))
     assert streamed == _rows(runs.training_run_status(spark, odd))
     assert ws.read("run_status").agg(F.max("applied_batch")).first()[0] == 1
+
+
+def test_throughput_closes_hours_after_lateness(spark, odd, landing):
+    import datetime
+    ws = Workspace(spark)
+    calls = spark.read.parquet(f"{odd}/model_responses.parquet")
+    cut = calls.selectExpr("percentile_approx(unix_micros(requested_at), 0.5) AS m").first()["m"]
+    newer = calls.where(F.unix_micros("requested_at") >= cut)
+    older = calls.where(F.unix_micros("requested_at") < cut)
+    os.makedirs(landing, exist_ok=True)
+    newer.coalesce(1).write.parquet(f"{landing}/_stage_new")
+    older.coalesce(1).write.parquet(f"{landing}/_stage_old")
+    for tag in ("new", "old"):
+        staged = [f for f in os.listdir(f"{landing}/_stage_{tag}") if f.endswith(".parquet")]
+        os.rename(f"{landing}/_stage_{tag}/{staged[0]}", f"{landing}/model_responses-{tag}.parquet")
+        sj.endpoint_throughput(spark, landing, ws, lateness="2 days")
+    total = ws.read("endpoint_hourly").agg(F.sum("n_calls")).first()[0]
+    pdf = brute.table(odd, "model_responses").drop_duplicates("response_id")
+    ts = pdf.requested_at.map(lambda t: int(t.timestamp() * 1_000_000) if t.tzinfo else
+                              int(t.replace(tzinfo=datetime.timezone.utc).timestamp() * 1_000_000))
+    new_mask = ts >= cut
+    watermark = ts[new_mask].max() - 2 * 86_400_000_000
+    kept_old = int(((~new_mask) & (ts > watermark)).sum())
+    assert total == int(new_mask.sum()) + kept_old
+    assert kept_old < int((~new_mask).sum())
