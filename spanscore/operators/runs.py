@@ -37,18 +37,20 @@ def metric_rows(scores: DataFrame, metrics=("precision", "recall")) -> DataFrame
     return scores.selectExpr(*[f"`{c}`" for c in others], f"stack({len(metrics)}, {stack}) AS (metric, value)")
 
 
-def log_runs(ws: Workspace, scores: DataFrame, table: str = "runs") -> DataFrame:
+def log_runs(ws: Workspace, scores: DataFrame, table: str = "runs",
+             metrics=("precision", "recall")) -> DataFrame:
     """Append runs to the runs table, one row per (run, metric).
 
-    ``scores`` has experiment, run_name, params, precision and recall, and
-    optionally run_id (derived from experiment, name and sequence when
-    absent).  ``seq`` is the append time in microseconds, so later appends
-    sort after earlier ones.
+    ``scores`` has experiment, run_name, params, the ``metrics`` columns,
+    and optionally run_id (derived from experiment, name and sequence when
+    absent).  Logging further metrics for an existing run_id later adds
+    rows to it.  ``seq`` is the append time in microseconds, so later
+    appends sort after earlier ones.
     """
     seq = F.lit(time.time_ns() // 1000).cast("bigint")
     if "run_id" not in scores.columns:
         scores = scores.withColumn("run_id", F.xxhash64("experiment", "run_name", seq))
-    rows = metric_rows(scores.withColumn("seq", seq)).select(*RUNS_COLUMNS)
+    rows = metric_rows(scores.withColumn("seq", seq), metrics).select(*RUNS_COLUMNS)
     return ws.append(rows, table, partition_by=["experiment"]).select(*RUNS_COLUMNS)
 
 

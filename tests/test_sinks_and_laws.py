@@ -185,3 +185,17 @@ def test_call_validation_splits_rows_once(spark, odd):
     bad = {r["response_id"] for r in checked if not r["is_valid"]}
     assert {r["response_id"] for r in ws.read("calls_quarantine").collect()} == bad
     assert ws.read("calls_valid").count() == len(checked) - len(bad)
+
+
+def test_metrics_can_be_added_to_a_run(spark):
+    ws = Workspace(spark)
+    first = spark.createDataFrame([("exp", 7, "base", {"cleaner": "strict_list"}, 0.5, 0.25)],
+                                  "experiment string, run_id long, run_name string, params map<string,string>, "
+                                  "precision double, recall double")
+    rn.log_runs(ws, first)
+    more = first.select("experiment", "run_id", "run_name", "params", F.lit(0.1).alias("eval_loss"))
+    table = rn.log_runs(ws, more, metrics=("eval_loss",)).collect()
+    assert sorted((r["run_id"], r["metric"], r["value"]) for r in table) == \
+        [(7, "eval_loss", 0.1), (7, "precision", 0.5), (7, "recall", 0.25)]
+    seqs = {r["metric"]: r["seq"] for r in table}
+    assert seqs["eval_loss"] > seqs["precision"]
