@@ -8,8 +8,8 @@ restarts where it left off.  Sinks are exactly once:
   re-run batch invisible until it commits;
 * tables written from ``foreachBatch`` are written per batch id (a batch
   replayed after a failure overwrites its own earlier output), and small
-  keyed tables are replaced by a checkpointed merge that records the last
-  batch applied.
+  keyed tables keep versioned snapshots, one per applied batch, so a
+  failure mid-write never leaves them empty.
 
 Jobs run with the available-now trigger: they process every file present
 when they start, in bounded micro-batches, and stop.  Scheduling them again
@@ -72,25 +72,39 @@ def write_batch_partition(ws: Workspace, df: DataFrame, table: str, batch_id: in
     ws.overwrite_partitions(rows, table)
 
 
-def replace_rows(ws: Workspace, table: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of a small keyed table with ``updates``, once per batch.
+def latest_snapshot(ws: Workspace, table: str) -> DataFrame:
+    """The newest snapshot of a table kept by :func:`replace_rows`, without the version column."""
+    rows = ws.read(table)
+    newest = rows.agg(F.max("applied_batch")).first()[0]
+    return rows.where(F.col("applied_batch") == F.lit(newest)).drop("applied_batch")
+
 
-    The table records the last batch it applied; a replayed batch is
-    skipped.  The merged rows are checkpointed before the overwrite so the
-    new table does not read itself.
+def replace_rows(ws: Workspace, table: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Replace rows of a small keyed table with ``updates``, once per batch, crash-safe.
+
+    The table holds snapshots partitioned by the batch that wrote them.  A
+    batch writes a new snapshot (the newest one with the updated keys
+    replaced) into its own partition, and only after that write commits are
+    older snapshots dropped, so a failure at any point leaves a complete
+    snapshot to read.  A batch already applied is skipped when replayed.
+    The new snapshot is checkpointed first, so writing it does not read the
+    table it extends.
     """
-    updates = updates.withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
+    version = F.lit(batch_id).cast("bigint").alias("applied_batch")
     if not ws.exists(table):
-        ws.overwrite(updates, table)
+        ws.overwrite(updates.select("*", version), table, partition_by=["applied_batch"])
         return
-    current = ws.read(table)
-    last = current.agg(F.max("applied_batch")).first()[0]
-    if last is not None and last >= batch_id:
+    rows = ws.read(table)
+    versions = sorted(r[0] for r in rows.select("applied_batch").distinct().collect())
+    if versions and versions[-1] >= batch_id:
         return
-    merged = (current.join(updates.select(*keys), keys, "left_anti")
-              .unionByName(updates.withColumn("applied_batch", F.lit(batch_id).cast("bigint")))
-              .checkpoint(eager=True))
-    ws.overwrite(merged, table)
+    current = rows.where(F.col("applied_batch") == F.lit(versions[-1])).drop("applied_batch")
+    snapshot = (current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+                .select("*", version).checkpoint(eager=True))
+    ws.overwrite_partitions(snapshot, table)
+    for old in versions:
+        ws.spark.sql(f"ALTER TABLE {ws.table(table)} DROP IF EXISTS PARTITION (applied_batch = {int(old)})")
+    ws.spark.catalog.refreshTable(f"{ws.name}.{table}")
 
 
 def response_cleaning(spark: SparkSession, folder: str, ws: Workspace,
@@ -162,7 +176,7 @@ def endpoint_throughput(spark: SparkSession, folder: str, ws: Workspace, latenes
 
     _run_available(hourly.writeStream.outputMode("update").foreachBatch(write),
                    ws.path("endpoint_hourly_checkpoint"))
-    return ws.read("endpoint_hourly").select(
+    return latest_snapshot(ws, "endpoint_hourly").select(
         "endpoint", "hour", "n_calls", "n_ok", "output_tokens",
         (F.col("output_tokens") / F.lit(3600.0)).alias("tokens_per_second"))
 
@@ -190,7 +204,7 @@ def run_status(spark: SparkSession, folder: str, ws: Workspace,
         replace_rows(ws, "run_status", batch, ["run_id"], batch_id)
 
     _run_available(rows.writeStream.outputMode("update").foreachBatch(write), ws.path("run_status_checkpoint"))
-    return ws.read("run_status").select("run_id", "status", "last_event_type", "n_events")
+    return latest_snapshot(ws, "run_status").select("run_id", "status", "last_event_type", "n_events")
 
 
 def run_scores(spark: SparkSession, folder: str, ws: Workspace, runs: DataFrame, records: DataFrame,
@@ -234,5 +248,5 @@ def run_scores(spark: SparkSession, folder: str, ws: Workspace, runs: DataFrame,
         replace_rows(ws, "run_scores", ev.macro_scores(touched, "run_id"), ["run_id"], batch_id)
 
     _run_available(latest.writeStream.outputMode("update").foreachBatch(write), ws.path("run_scores_checkpoint"))
-    return ws.read("run_scores").select("run_id", F.col("n_rows").cast("bigint").alias("n_rows"),
+    return latest_snapshot(ws, "run_scores").select("run_id", F.col("n_rows").cast("bigint").alias("n_rows"),
                                         "precision", "recall")

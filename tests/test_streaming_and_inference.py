@@ -236,7 +236,7 @@ def test_throughput_closes_hours_after_lateness(spark, odd, landing):
         staged = [f for f in os.listdir(f"{landing}/_stage_{tag}") if f.endswith(".parquet")]
         os.rename(f"{landing}/_stage_{tag}/{staged[0]}", f"{landing}/model_responses-{tag}.parquet")
         sj.endpoint_throughput(spark, landing, ws, lateness="2 days")
-    total = ws.read("endpoint_hourly").agg(F.sum("n_calls")).first()[0]
+    total = sj.latest_snapshot(ws, "endpoint_hourly").agg(F.sum("n_calls")).first()[0]
     pdf = brute.table(odd, "model_responses").drop_duplicates("response_id")
     ts = pdf.requested_at.map(lambda t: int(t.timestamp() * 1_000_000) if t.tzinfo else
                               int(t.replace(tzinfo=datetime.timezone.utc).timestamp() * 1_000_000))
@@ -245,3 +245,14 @@ def test_throughput_closes_hours_after_lateness(spark, odd, landing):
     kept_old = int(((~new_mask) & (ts > watermark)).sum())
     assert total == int(new_mask.sum()) + kept_old
     assert kept_old < int((~new_mask).sum())
+
+
+def test_snapshot_tables_keep_one_complete_version(spark):
+    ws = Workspace(spark)
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    sj.replace_rows(ws, "small", first, ["k"], 0)
+    sj.replace_rows(ws, "small", spark.createDataFrame([(2, "B"), (3, "c")], "k long, v string"), ["k"], 1)
+    # A replayed batch changes nothing.
+    sj.replace_rows(ws, "small", spark.createDataFrame([(1, "x")], "k long, v string"), ["k"], 1)
+    assert _rows(sj.latest_snapshot(ws, "small")) == [(1, "a"), (2, "B"), (3, "c")]
+    assert [r[0] for r in ws.read("small").select("applied_batch").distinct().collect()] == [1]
