@@ -12,11 +12,10 @@ from __future__ import annotations
 from importlib import resources
 
 # Jobs that must return exactly what another job's SQL states: the streamed
-# versions equal their batch versions, a resumed inference run equals an
-# uninterrupted one, and general operator names equal the job they name.
+# versions equal their batch versions, and general operator names equal the
+# job they name.
 SAME_RESULT_AS = {
     "streaming_batch_infer": "batch_infer_stub",
-    "inference_checkpoint_resume": "batch_infer_stub",
     "streaming_run_status": "training_run_status",
     "streaming_run_scores": "macro_precision_recall",
     "batch_infer": "batch_infer_stub",

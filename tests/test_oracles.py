@@ -52,9 +52,8 @@ def duck(folder):
 
 def test_every_statement_names_a_job():
     from spanscore.plans.oracles import SAME_RESULT_AS
-    staged = {"inference_checkpoint_resume"}  # its input is staged outside the library
     aliases = {n for n in SAME_RESULT_AS if SAME_RESULT_AS[n] in JOBS}
-    assert set(oracle_queries()) - set(JOBS) - aliases - staged == set()
+    assert set(oracle_queries()) - set(JOBS) - aliases == set()
 
 
 @pytest.mark.parametrize("name", sorted(n for n in oracle_queries() if n in JOBS))
