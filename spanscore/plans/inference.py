@@ -185,31 +185,35 @@ def retry_until_complete(ws: Workspace, state: DataFrame, prompts: DataFrame, mo
 
     ``state`` holds the latest call per key (key columns, attempt, status,
     response); ``prompts`` has the key and a ``prompt`` column.  A call is
-    usable when its status is ``ok`` and it has a response.  Each pass
-    answers only the unusable rows, stamps them with the next attempt and
-    the pass number, and rewrites the state table; a model error fails the
-    pass's rows, which the next pass retries.  Rows without a prompt cannot
-    be sent and keep their latest call.
+    usable when its status is ``ok`` and it has a response.  Rows that are
+    usable, or have no prompt to send, go once to a ``done`` table; the rest
+    form a ``pending`` table.  Each pass answers only the pending rows,
+    stamps them with the next attempt and the pass number, appends the
+    usable answers to ``done`` and keeps the rest pending, so a pass reads
+    and writes only what is still pending.  A model error fails the pass's
+    rows, which the next pass retries.  Returns done and still-pending rows.
     """
     key = [c for c in prompts.columns if c != "prompt"]
     start = (prompts.join(state, key, "left")
              .select(*key, "prompt", F.coalesce("attempt", F.lit(0)).alias("attempt"), "status", "response",
                      F.lit(0).alias("pass")))
-    current = ws.overwrite(start, table)
-    usable = (F.col("status") == "ok") & F.col("response").isNotNull()
+    usable = F.coalesce((F.col("status") == "ok") & F.col("response").isNotNull(), F.lit(False))
     # A row without a prompt cannot be sent; it stays as it is.
-    retry = ~F.coalesce(usable, F.lit(False)) & F.col("prompt").isNotNull()
+    retry = ~usable & F.col("prompt").isNotNull()
+    done, pending = f"{table}_done", f"{table}_pending"
+    ws.overwrite(start.where(~retry), done)
+    current = ws.overwrite(start.where(retry), pending)
     for n in range(1, max_passes + 1):
-        pending = current.where(retry)
-        if pending.isEmpty():
+        if current.isEmpty():
             break
-        answered = inf.batch_infer(pending.select(*key, "prompt", "attempt"), _guarded(model_factory))
-        redo = answered.select(*key, "prompt", (F.col("attempt") + 1).alias("attempt"),
-                               F.when(F.col("response").isNotNull(), "ok").otherwise("empty").alias("status"),
-                               "response", F.lit(n).alias("pass"))
-        kept = current.where(~retry)
-        current = ws.overwrite(kept.unionByName(redo).checkpoint(eager=True), table)
-    return current.drop("prompt")
+        answered = inf.batch_infer(current.select(*key, "prompt", "attempt"), _guarded(model_factory))
+        redo = (answered.select(*key, "prompt", (F.col("attempt") + 1).alias("attempt"),
+                                F.when(F.col("response").isNotNull(), "ok").otherwise("empty").alias("status"),
+                                "response", F.lit(n).alias("pass"))
+                .checkpoint(eager=True))
+        ws.append(redo.where(~retry), done)
+        current = ws.overwrite(redo.where(retry), pending)
+    return ws.read(done).unionByName(current).drop("prompt")
 
 
 class _guarded:
