@@ -47,7 +47,9 @@ def lexicon_threshold_sweep(spark: SparkSession, root: str, thresholds=lx.THRESH
     shared_dir(spark)
     stats = lx.word_stats(records).checkpoint(eager=True)
     test = test_records(spark, root)
-    hits = lx.lexicon_hits(test, stats, "n_examples", "n_gold")
+    # A word never seen as gold is in no lexicon; dropping such words first
+    # keeps very common words (the hot keys of a word join) out of the join.
+    hits = lx.lexicon_hits(test, stats.where(F.col("n_gold") > 0), "n_examples", "n_gold")
     per_record = (test.select("record_id", entity_set(span_texts("spans")).alias("gold_set"))
                   .join(hits, "record_id", "left"))
     sweep = F.array(*[F.lit(t).cast("decimal(10,4)") for t in thresholds])
