@@ -54,3 +54,18 @@ def test_hot_record_scores_join_records(spark):
     assert sum(r["n_rows"] for r in macro.values()) == latest.count()
     hits = scored.where(F.col("n_shared") == 1).count()
     assert hits == latest.where(F.col("response") == "[e1]").count()
+
+
+def test_hot_record_validation_join(spark):
+    log = (_log(spark).withColumn("responded_at", F.col("requested_at") + F.expr("INTERVAL 1 SECOND"))
+           .withColumn("logged_at", F.col("requested_at") + F.expr("INTERVAL 2 SECONDS")))
+    known = (spark.range(N).where((F.col("id") % 3 != 0) & (F.col("id") % 1000 != 1))
+             .select(F.col("id").alias("record_id"))
+             .unionByName(spark.createDataFrame([(HOT,)], "record_id long")))
+    runs = spark.createDataFrame([(r,) for r in range(RUNS)], "run_id long")
+    checked = rs.validate_calls(log, runs, known)
+    counts = {r["reasons"][0] if r["reasons"] else "": r["count"]
+              for r in checked.groupBy("reasons").count().collect()}
+    missing = len([i for i in range(1, N, 1000) if i % 3 != 0])
+    assert counts.get("unknown_record", 0) == missing
+    assert counts[""] == N - missing
