@@ -18,6 +18,7 @@ picks up only new files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from spanscore.models import ModelFactory
 from spanscore.operators import evaluation as ev
 from spanscore.operators import inference as inf
 from spanscore.operators import records as rec
-from spanscore.sources.schemas import SCHEMAS
+from spanscore.sources.schemas import EXAMPLES, SCHEMAS
 from spanscore.sources.tables import Workspace
 
 
@@ -57,9 +58,18 @@ def _run_available(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def append_files(stream: DataFrame, path: str, checkpoint: str) -> None:
-    """Append a stream to parquet files under ``path`` (exactly once) and wait."""
+def append_files(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Append a stream to parquet files under ``path`` (exactly once), wait, and read them back.
+
+    Before any file has landed there is no output yet; the result is then
+    empty with the stream's schema.
+    """
     _run_available(stream.writeStream.format("parquet").outputMode("append").option("path", path), checkpoint)
+    spark = stream.sparkSession
+    try:
+        return spark.read.schema(stream.schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], stream.schema)
 
 
 def write_batch_partition(ws: Workspace, df: DataFrame, table: str, batch_id: int) -> None:
@@ -117,9 +127,7 @@ def response_cleaning(spark: SparkSession, folder: str, ws: Workspace,
     cleaned = calls.select("response_id", "run_id", "record_id",
                            C.strict_list("response").alias("strict"),
                            C.literal_list("response").alias("literal"))
-    path = ws.path("cleaned_calls")
-    append_files(cleaned, path, ws.path("cleaned_calls_checkpoint"))
-    return spark.read.parquet(path)
+    return append_files(cleaned, ws.path("cleaned_calls"), ws.path("cleaned_calls_checkpoint"))
 
 
 def batch_inference(spark: SparkSession, folder: str, ws: Workspace, instruction: str,
@@ -129,9 +137,7 @@ def batch_inference(spark: SparkSession, folder: str, ws: Workspace, instruction
     prompts = records.where(F.col("split") == "test").select(
         "record_id", prompt(instruction, "sentence").alias("prompt"))
     answered = inf.batch_infer(prompts, model_factory).select("record_id", "response")
-    path = ws.path("streamed_responses")
-    append_files(answered, path, ws.path("streamed_responses_checkpoint"))
-    return spark.read.parquet(path)
+    return append_files(answered, ws.path("streamed_responses"), ws.path("streamed_responses_checkpoint"))
 
 
 def split_ingest(spark: SparkSession, folder: str, ws: Workspace,
@@ -147,10 +153,10 @@ def split_ingest(spark: SparkSession, folder: str, ws: Workspace,
         batch.unpersist()
 
     _run_available(examples.writeStream.foreachBatch(write), ws.path("stream_examples_checkpoint"))
-    tables = [ws.read(f"stream_examples_{s}").drop("batch_id") for s in rec.SPLITS if ws.exists(f"stream_examples_{s}")]
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
+    out = spark.createDataFrame([], EXAMPLES)
+    for split in rec.SPLITS:
+        if ws.exists(f"stream_examples_{split}"):
+            out = out.unionByName(ws.read(f"stream_examples_{split}").drop("batch_id"))
     return out
 
 
@@ -176,6 +182,9 @@ def endpoint_throughput(spark: SparkSession, folder: str, ws: Workspace, latenes
 
     _run_available(hourly.writeStream.outputMode("update").foreachBatch(write),
                    ws.path("endpoint_hourly_checkpoint"))
+    if not ws.exists("endpoint_hourly"):
+        return spark.createDataFrame([], "endpoint string, hour timestamp, n_calls bigint, n_ok bigint, "
+                                         "output_tokens bigint, tokens_per_second double")
     return latest_snapshot(ws, "endpoint_hourly").select(
         "endpoint", "hour", "n_calls", "n_ok", "output_tokens",
         (F.col("output_tokens") / F.lit(3600.0)).alias("tokens_per_second"))
@@ -204,6 +213,8 @@ def run_status(spark: SparkSession, folder: str, ws: Workspace,
         replace_rows(ws, "run_status", batch, ["run_id"], batch_id)
 
     _run_available(rows.writeStream.outputMode("update").foreachBatch(write), ws.path("run_status_checkpoint"))
+    if not ws.exists("run_status"):
+        return spark.createDataFrame([], "run_id bigint, status string, last_event_type string, n_events bigint")
     return latest_snapshot(ws, "run_status").select("run_id", "status", "last_event_type", "n_events")
 
 
@@ -248,5 +259,7 @@ def run_scores(spark: SparkSession, folder: str, ws: Workspace, runs: DataFrame,
         replace_rows(ws, "run_scores", ev.macro_scores(touched, "run_id"), ["run_id"], batch_id)
 
     _run_available(latest.writeStream.outputMode("update").foreachBatch(write), ws.path("run_scores_checkpoint"))
+    if not ws.exists("run_scores"):
+        return spark.createDataFrame([], "run_id bigint, n_rows bigint, precision double, recall double")
     return latest_snapshot(ws, "run_scores").select("run_id", F.col("n_rows").cast("bigint").alias("n_rows"),
                                         "precision", "recall")

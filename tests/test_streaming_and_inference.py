@@ -256,3 +256,21 @@ def test_snapshot_tables_keep_one_complete_version(spark):
     sj.replace_rows(ws, "small", spark.createDataFrame([(1, "x")], "k long, v string"), ["k"], 1)
     assert _rows(sj.latest_snapshot(ws, "small")) == [(1, "a"), (2, "B"), (3, "c")]
     assert [r[0] for r in ws.read("small").select("applied_batch").distinct().collect()] == [1]
+
+
+def test_streams_before_any_file_lands(spark, sf_small, landing):
+    os.makedirs(landing, exist_ok=True)
+    ws = Workspace(spark)
+    instruction = prompt_text(spark, sf_small, 101)
+    runs_df = spark.read.parquet(f"{sf_small}/tracker_runs.parquet")
+    recs = spark.read.parquet(f"{sf_small}/annotated_records.parquet")
+    results = [
+        sj.response_cleaning(spark, landing, ws),
+        sj.batch_inference(spark, landing, ws, instruction, RuleListModelFactory(instruction)),
+        sj.split_ingest(spark, landing, ws),
+        sj.endpoint_throughput(spark, landing, ws),
+        sj.run_status(spark, landing, ws),
+        sj.run_scores(spark, landing, ws, runs_df, recs),
+    ]
+    assert [df.count() for df in results] == [0] * 6
+    assert results[4].columns == ["run_id", "status", "last_event_type", "n_events"]
