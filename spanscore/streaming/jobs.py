@@ -108,7 +108,9 @@ def replace_rows(ws: Workspace, table: str, updates: DataFrame, keys: list[str],
     versions = sorted(r[0] for r in rows.select("applied_batch").distinct().collect())
     if versions and versions[-1] >= batch_id:
         return
-    current = rows.where(F.col("applied_batch") == F.lit(versions[-1])).drop("applied_batch")
+    # No snapshot yet when every earlier batch carried no rows.
+    current = (rows.where(F.col("applied_batch") == F.lit(versions[-1])) if versions else rows.limit(0)) \
+        .drop("applied_batch")
     snapshot = (current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
                 .select("*", version).checkpoint(eager=True))
     ws.overwrite_partitions(snapshot, table)

@@ -274,3 +274,11 @@ def test_streams_before_any_file_lands(spark, sf_small, landing):
     ]
     assert [df.count() for df in results] == [0] * 6
     assert results[4].columns == ["run_id", "status", "last_event_type", "n_events"]
+
+
+def test_snapshot_table_after_an_empty_first_batch(spark):
+    ws = Workspace(spark)
+    sj.replace_rows(ws, "small", spark.createDataFrame([], "k long, v string"), ["k"], 0)
+    assert sj.latest_snapshot(ws, "small").count() == 0
+    sj.replace_rows(ws, "small", spark.createDataFrame([(1, "a")], "k long, v string"), ["k"], 1)
+    assert _rows(sj.latest_snapshot(ws, "small")) == [(1, "a")]
