@@ -11,6 +11,7 @@ linear classifier trained on those posteriors scores texts.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,10 +32,12 @@ MEMO_WORDS = 400_000
 
 
 def traits(text: str | None) -> set[bytes]:
-    """Words, word beginnings and writing patterns of a text."""
-    found = set()
-    for word in set(words_of(text)):
-        found.update(_traits_of_word(word))
+    """Words, word beginnings and writing patterns of a text.
+
+    A beginning shared by several different words also counts as the traits
+    "two words" and "four words" of that beginning.
+    """
+    found = _counted(Counter(trait for word in set(words_of(text)) for trait in _traits_of_word(word)))
     raw = utf8(text)
     found.update(name for name, pattern in PATTERNS.items() if pattern.search(raw))
     return found
@@ -44,6 +47,10 @@ def _traits_of_word(word: bytes) -> list[bytes]:
     return [word + b"$", *(word[:n] for n in BEGINNINGS if len(word) >= n)]
 
 
+def _counted(seen: Counter[bytes]) -> set[bytes]:
+    return {*seen, *(t + b" 2" for t, n in seen.items() if n > 1), *(t + b" 4" for t, n in seen.items() if n > 3)}
+
+
 @dataclass
 class ToxicityModel:
     """Weights of a linear classifier over the traits of a text."""
@@ -53,20 +60,22 @@ class ToxicityModel:
 
     def __post_init__(self) -> None:
         self._words: dict[bytes, tuple[bytes, ...]] = {}
+        self._single = {t.partition(b" ")[0] for t in self.weights}
         self._patterns = [(n, p) for n, p in PATTERNS.items() if n in self.weights]
 
     def score(self, text: str | None) -> float:
         """Probability that the text is toxic; that of no evidence if empty."""
-        fired: set[bytes] = set()
+        seen: Counter[bytes] = Counter()
         known = self._words
         if len(known) > MEMO_WORDS:
             known.clear()
         for word in set(words_of(text)):
             marks = known.get(word)
             if marks is None:
-                marks = known[word] = tuple(t for t in _traits_of_word(word) if t in self.weights)
+                marks = known[word] = tuple(t for t in _traits_of_word(word) if t in self._single)
             if marks:
-                fired.update(marks)
+                seen.update(marks)
+        fired = _counted(seen) & self.weights.keys()
         raw = utf8(text) if self._patterns else b""
         fired.update(name for name, pattern in self._patterns if pattern.search(raw))
         total = self.bias + sum(self.weights[t] for t in sorted(fired))
