@@ -28,7 +28,6 @@ KINDS = {
 }
 #: Strings of one alphabet that could carry a key: 20 characters or more.
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])"
-ANY = r"(?i:password|passwd|secret|token|api_?key)|AKIA|(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20}|[0-9a-f]{24}"
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encodings, tried in this order: (name, pattern, alphabet in order of value)
 ENCODINGS = (
@@ -148,7 +147,9 @@ def _scanned(docs: DataFrame, text_col: str) -> DataFrame:
     mixed = F.filter(matches(text, CANDIDATE, 0, 20), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
     tested = F.transform(mixed, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"),
                                                    randomness(m["value"]).alias("test")))
-    some = text.rlike(ANY)
+    # Cheap tests that hold for every text with a finding; most texts fail them all.
+    some = (text.rlike("[pPsStTaA](?i:assword|asswd|ecret|oken|pi_?key)") | text.contains("AKIA")
+            | text.rlike("[0-9a-f]{24}") | (text.rlike("[0-9]") & text.rlike(CANDIDATE)))
     test = "array<struct<start:bigint,end:bigint,test:struct<encoding:string,size_class:int,p:double>>>"
     return docs.withColumns({
         "_plain": F.when(some, plain).otherwise(F.array().cast(SPANS)).cast(SPANS),
