@@ -77,33 +77,35 @@ def matches(text: Column, pattern: str, group: int, least: int) -> Column:
     return F.filter(found, lambda m: F.length(m["value"]) >= least)
 
 
-def normal_tail(z: Column) -> Column:
-    """Two-sided p-value of a standard normal score."""
+def upper_tail(score: Column) -> Column:
+    """P-value of a normal score on the side of ordinary text.
+
+    Text repeats characters, stays in one half of the alphabet and moves in
+    step, which all give scores above 0.  The opposite is no sign of text, so
+    scores below 0 give 1.
+    """
     def series(x: Column, t: Column) -> Column:
         terms = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
         return F.greatest(terms * F.exp(-x * x), F.lit(1e-300))
 
-    return let(F.abs(z) / math.sqrt(2), lambda x: let(1 / (1 + 0.3275911 * x), lambda t: series(x, t)))
+    return let(F.greatest(score, F.lit(0.0)) / math.sqrt(2), lambda x: let(1 / (1 + 0.3275911 * x), lambda t: series(x, t)))
 
 
 def uniform_p(chars: Column, size: Column) -> Column:
-    """Chi-squared test that all characters are equally likely, by a normal score.
-
-    One-sided: characters spread too evenly are no sign of ordinary text.
-    """
+    """Chi-squared test that all characters are equally likely, by a normal score."""
     n = F.size(chars)
     squares = F.aggregate(F.array_distinct(chars), F.lit(0.0),
                           lambda a, c: a + F.pow((n - F.size(F.array_remove(chars, c))).cast("double"), F.lit(2)))
     score = let(F.struct(((size / n * squares - n) / (size - 1)).alias("chi"), (2 / (9 * (size - 1))).alias("v")),
                 lambda x: (F.cbrt(x["chi"]) - (1 - x["v"])) / F.sqrt(x["v"]))
-    return let(score, lambda z: F.when(z > 0, normal_tail(z)).otherwise(1.0))
+    return upper_tail(score)
 
 
 def runs_p(ranks: Column) -> Column:
     """Test of the number of runs above and below the middle of the alphabet."""
     steps = F.size(ranks) - 1
     changes = F.size(F.filter(F.zip_with(F.slice(ranks, 1, steps), F.slice(ranks, 2, steps), lambda x, y: x * y < 0), lambda c: c))
-    return normal_tail((changes - steps / 2) / F.sqrt(steps / 4))
+    return upper_tail((steps / 2 - changes) / F.sqrt(steps / 4))
 
 
 def serial_p(ranks: Column, size: Column) -> Column:
@@ -111,7 +113,7 @@ def serial_p(ranks: Column, size: Column) -> Column:
     steps = F.size(ranks) - 1
     product = F.aggregate(F.zip_with(F.slice(ranks, 1, steps), F.slice(ranks, 2, steps), lambda x, y: x * y),
                           F.lit(0.0), lambda a, x: a + x)
-    return normal_tail(product / ((size * size - 1) / 12) / F.sqrt(steps))
+    return upper_tail(product / ((size * size - 1) / 12) / F.sqrt(steps))
 
 
 def randomness(value: Column) -> Column:
