@@ -35,12 +35,18 @@ QUOTED_LIST_LITERAL = (
     r"\s*(?:,\s*|(?=\])))*+\]\s*\z"
 )
 
+# Quoted strings (group 1) and the white space between them.
+STRING_OR_SPACE = r"(\"(?:[^\"\\]|\\.)*+\"|'(?:[^'\\]|\\.)*+')|\s+"
+
 # A trailing comma before the closing bracket, which JSON does not allow.
 TRAILING_COMMA = r",\s*\]\s*\z"
 
 # Shortest bracketed text on one line; (?d) makes '.' stop only at '\n'.
 FIRST_BRACKETED = r"(?d)\[.*?\]"
 
+# A string, or a run of characters that can be a number, true, false or null.
+JSON_SCALAR = r"\"(?:[^\"\\]|\\.)*+\"|[^\s,\[\]\"{}:]+"
+
 CLEANERS = ("strict_list", "loose_list", "literal_list", "embedded_json")
 
 
@@ -96,7 +102,8 @@ def literal_list(response) -> Column:
     including NULL, gives an empty array.
     """
     response = as_col(response)
-    as_json = F.regexp_replace(response, TRAILING_COMMA, "]")
+    # JSON allows fewer kinds of white space between items than the literal does.
+    as_json = F.regexp_replace(F.regexp_replace(response, STRING_OR_SPACE, "$1"), TRAILING_COMMA, "]")
     parsed = F.from_json(as_json, "array<string>", _LITERAL_OPTIONS)
     return F.when(response.rlike(QUOTED_LIST_LITERAL), F.coalesce(parsed, empty_strings())) \
             .otherwise(empty_strings())
@@ -104,6 +111,7 @@ def literal_list(response) -> Column:
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
     "mode": "PERMISSIVE",
 }
 
@@ -119,8 +127,11 @@ def embedded_json(response) -> Column:
     response = as_col(response)
     candidate = F.regexp_extract(response, FIRST_BRACKETED, 0)
     parsed = F.from_json(candidate, "array<string>", _JSON_OPTIONS)
-    return F.when(candidate == "", empty_strings()) \
-            .otherwise(F.coalesce(parsed, empty_strings()))
+    written = F.regexp_extract_all(candidate, F.lit(JSON_SCALAR), F.lit(0))
+    # The parser rewrites numbers; where all items are scalars, each is kept as written.
+    items = F.when(F.size(written) == F.size(parsed), F.zip_with(
+        parsed, written, lambda item, text: F.when(text.rlike("^[-0-9]"), text).otherwise(item))).otherwise(parsed)
+    return F.when((candidate == "") | parsed.isNull(), empty_strings()).otherwise(items)
 
 
 def by_name(name: str, response) -> Column:

@@ -34,16 +34,3 @@ def utc_date(ts) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     days = F.floor(F.unix_micros(as_col(ts)) / F.lit(86_400_000_000)).cast("int")
     return F.date_from_unix_date(days)
-
-
-RUN_BUCKETS = 64
-
-
-def run_bucket(buckets: int = RUN_BUCKETS) -> Column:
-    """Partition key of tables keyed by run: a fixed number of buckets of run_id.
-
-    All rows of a run share a bucket, so a batch about a few active runs
-    rewrites only a few partitions, while the partition count stays bounded
-    however many runs exist.
-    """
-    return F.pmod(F.xxhash64("run_id"), F.lit(buckets)).cast("int").alias("run_bucket")

@@ -18,7 +18,7 @@ def normalized_sentence(sentence) -> Column:
     same value; NULL stays NULL.
     """
     s = as_col(sentence)
-    stripped = F.regexp_replace(s, r"^[ \t\n]+|[ \t\n]+$", "")
+    stripped = F.regexp_replace(s, r"\A[ \t\n]+|[ \t\n]+\z", "")
     return F.lower(F.regexp_replace(stripped, SENTENCE_SPACE, " "))
 
 

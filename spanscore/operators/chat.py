@@ -47,7 +47,7 @@ def validate_chats(chats: DataFrame) -> DataFrame:
     null_messages = msgs.isNull()
     bad_roles = ~F.coalesce(roles == F.array(*[F.lit(r) for r in EXPECTED_ROLES]), F.lit(False))
     null_content = F.coalesce(F.exists(msgs, lambda m: m.isNull() | m["content"].isNull()), F.lit(False))
-    target = msgs[2]["content"]
+    target = F.get(msgs, F.lit(2))["content"]
     bad_target = ~F.coalesce(target.rlike(JSON_STRING_ARRAY), F.lit(False))
     reasons = (F.when(null_messages, F.array(F.lit("null_messages")))
                .otherwise(F.filter(F.array(

@@ -56,11 +56,12 @@ def retry_queue(responses: DataFrame) -> DataFrame:
     ``last_status`` is the latest status, or ``'empty'`` for an ``ok`` call
     without a response; ``attempts`` counts distinct calls of the pair.
     """
-    per_pair = responses.groupBy(*KEY).agg(_latest_struct(),
-                                           F.count_distinct("response_id").alias("attempts"))
+    # The response itself stays out of the shuffle.
+    latest = F.max(F.struct(*_CALL_ORDER, "status", F.col("response").isNull().alias("empty"))).alias("latest")
+    per_pair = responses.groupBy(*KEY).agg(latest, F.count_distinct("response_id").alias("attempts"))
     status = F.col("latest.status")
     return (per_pair
-            .where((status != "ok") | status.isNull() | F.col("latest.response").isNull())
+            .where((status != "ok") | status.isNull() | F.col("latest.empty"))
             .select(*KEY,
                     F.when(status == "ok", F.lit("empty")).otherwise(status).alias("last_status"),
                     "attempts"))

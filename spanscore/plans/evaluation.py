@@ -97,7 +97,7 @@ def prompt_variant_comparison(spark: SparkSession, root: str) -> DataFrame:
         F.avg("precision").alias("precision"),
         F.avg("recall").alias("recall"))
     # The template registry is a small fixed table.
-    templates = F.broadcast(read_table(spark, root, "prompt_templates").select("prompt_id", "name", "version"))
+    templates = read_table(spark, root, "prompt_templates").select("prompt_id", "name", "version")
     return (per_prompt.join(templates, "prompt_id", "left")
             .select("prompt_id", "name", "version", "n_runs", "n_rows", "precision", "recall"))
 

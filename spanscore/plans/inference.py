@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
-from spanscore.functions.common import RUN_BUCKETS, run_bucket
 from spanscore.functions.entities import entity_set, span_texts
 from spanscore.functions.text import prompt
 from spanscore.models import ModelFactory, RuleListModelFactory
@@ -146,26 +145,23 @@ def _latest_with_time(responses: DataFrame) -> DataFrame:
             .select(*rs.KEY, "c.response_id", "c.attempt", "c.status", "c.response", "c.requested_at"))
 
 
-def merge_latest_calls(ws: Workspace, table: str, batch: DataFrame, buckets: int = RUN_BUCKETS) -> DataFrame:
+def merge_latest_calls(ws: Workspace, table: str, batch: DataFrame) -> DataFrame:
     """Upsert a batch of logged calls into a results table keyed by (run_id, record_id).
 
-    The table is partitioned by run bucket.  Only the buckets of runs
-    present in the batch are rewritten (the semi-join on the partition
-    column prunes the others at the scan): their stored rows and the batch
-    are reduced to the latest call per key (attempt, then request time, then
-    id), the result is checkpointed to cut it loose from the files it
-    replaces, and those partitions are overwritten.  Merging the same batch
-    again gives the same table.
+    The batch is reduced to its latest call per key (attempt, then request
+    time, then id) and added as a partition of its own, numbered by merge, so
+    a merge writes no more than its batch and a stop leaves all stored rows in
+    place.  The returned table takes the latest call of each key over all
+    merges; merging the same batch again gives the same rows.
     """
-    incoming = _latest_with_time(batch).withColumn("run_bucket", run_bucket(buckets))
-    if not ws.exists(table):
-        return ws.overwrite(incoming, table, partition_by=["run_bucket"])
-    current = ws.read(table)
-    touched = current.join(incoming.select("run_bucket").distinct(), "run_bucket", "left_semi")
-    merged = (_latest_with_time(touched.drop("run_bucket").unionByName(incoming.drop("run_bucket")))
-              .withColumn("run_bucket", run_bucket(buckets))
-              .checkpoint(eager=True))
-    return ws.overwrite_partitions(merged, table)
+    incoming = _latest_with_time(batch)
+    merges = ws.read(table).agg(F.max("merge")).first()[0] if ws.exists(table) else None
+    rows = incoming.withColumn("merge", F.lit(0 if merges is None else merges + 1).cast("bigint"))
+    if merges is None:
+        ws.overwrite(rows, table, partition_by=["merge"])
+    else:
+        ws.overwrite_partitions(rows, table)
+    return _latest_with_time(ws.read(table).drop("merge"))
 
 
 def response_merge_upsert(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF,
@@ -217,7 +213,11 @@ def retry_until_complete(ws: Workspace, state: DataFrame, prompts: DataFrame, mo
 
 
 class _guarded:
-    """Model factory wrapper: a failing batch answers NULL instead of failing the task."""
+    """Model factory wrapper: a prompt whose call fails gets NULL instead of failing the task.
+
+    A failing batch is halved and sent again, down to single prompts, so one
+    bad prompt costs the others nothing.
+    """
 
     def __init__(self, factory: ModelFactory):
         self.factory = factory
@@ -229,7 +229,10 @@ class _guarded:
             try:
                 return list(model(prompts))
             except Exception:
-                return [None] * len(prompts)
+                if len(prompts) < 2:
+                    return [None] * len(prompts)
+                half = len(prompts) // 2
+                return call(prompts[:half]) + call(prompts[half:])
         return call
 
 

@@ -158,7 +158,7 @@ def chat_dataset_jsonl_export(spark: SparkSession, root: str, ws: Workspace | No
     """Export the valid vendor chat examples as JSON lines, one folder per split."""
     ws = ws or Workspace(spark)
     checked = ch.validate_chats(read_table(spark, root, "chat_examples"))
-    valid = ws.overwrite(checked.where("is_valid").select("split", "messages"), "chat_valid")
+    valid = ws.overwrite(checked.where("is_valid").select("split", "messages"), "chat_exported")
     base = ws.path("chat_jsonl")
     jsonl.export_jsonl(ch.jsonl_lines(valid), base)
     return jsonl.read_jsonl(spark, base)

@@ -16,9 +16,7 @@ def record_run(spark: SparkSession, root: str, ws: Workspace | None = None) -> D
     ws = ws or Workspace(spark)
     board = run_scoreboard(spark, root).where(F.col("n_rows") > 0)
     runs = read_table(spark, root, "tracker_runs").select("run_id", "params", "prompt_id")
-    # The template registry is a small fixed table.
-    templates = F.broadcast(read_table(spark, root, "prompt_templates")
-                            .select("prompt_id", F.col("text").alias("prompt_text")))
+    templates = read_table(spark, root, "prompt_templates").select("prompt_id", F.col("text").alias("prompt_text"))
     rows = (board.join(runs, "run_id", "left").join(templates, "prompt_id", "left")
             .select("experiment", "run_id", "run_name",
                     rn.with_prompt_param("params", "prompt_text").alias("params"),

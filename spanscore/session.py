@@ -59,9 +59,8 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
     An installed package is already on every executor.  When it is loaded
-    from a source checkout instead, it is zipped once per application into
-    the shared folder and added with ``addPyFile``, which is how Spark hands
-    Python code to executors.
+    from a source checkout instead, the driver zips it once per application and
+    hands it to the executors with ``addPyFile``.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
@@ -71,20 +70,7 @@ def ship_package(spark: SparkSession) -> None:
     if any(parent in installed for parent in package_dir.parents):
         _SHIPPED.add(sc.applicationId)
         return
-    target = local_folder(f"{shared_dir(spark)}/pyfiles/{sc.applicationId}")
-    pathlib.Path(target).mkdir(parents=True, exist_ok=True)
-    archive = shutil.make_archive(f"{target}/{package_dir.name}", "zip",
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='spanscore-')}/{package_dir.name}", "zip",
                                   root_dir=package_dir.parent, base_dir=package_dir.name)
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
-
-
-def local_folder(path: str) -> str:
-    """A ``file:`` URI or plain path as a local path the driver can write to."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    if "://" in path:
-        raise ValueError(f"cannot stage Python files on {path}; install the package on the executors")
-    return path

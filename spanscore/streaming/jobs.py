@@ -18,12 +18,10 @@ picks up only new files.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
-from spanscore.functions.common import run_bucket
 from spanscore.functions.entities import entity_set
 from spanscore.functions.text import prompt
 from spanscore.models import ModelFactory
@@ -43,14 +41,14 @@ def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
                 glob: str | None = None) -> DataFrame:
     """Stream the parquet files of input table ``name`` landing in ``folder``.
 
-    ``glob`` selects the files (default ``<name>*.parquet``), so a folder can
-    hold the files of several tables; ``max_files_per_trigger`` bounds a
+    ``glob`` selects what to read (default ``<name>*.parquet``): files, or
+    folders of part files, so one folder can hold several tables;
+    ``max_files_per_trigger`` bounds a
     micro-batch (default :data:`MAX_FILES_PER_TRIGGER`).
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}*.parquet"))
-    reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
-    return reader.parquet(folder)
+    return (spark.readStream.schema(SCHEMAS[name])
+            .option("maxFilesPerTrigger", str(max_files_per_trigger or MAX_FILES_PER_TRIGGER))
+            .parquet(f"{folder}/{glob or name + '*.parquet'}"))
 
 
 def _run_available(writer, checkpoint: str) -> None:
@@ -66,10 +64,10 @@ def append_files(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
     """
     _run_available(stream.writeStream.format("parquet").outputMode("append").option("path", path), checkpoint)
     spark = stream.sparkSession
-    try:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place):
         return spark.read.schema(stream.schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], stream.schema)
+    return spark.createDataFrame([], stream.schema)
 
 
 def write_batch_partition(ws: Workspace, df: DataFrame, table: str, batch_id: int) -> None:
@@ -166,13 +164,15 @@ def endpoint_throughput(spark: SparkSession, folder: str, ws: Workspace, latenes
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep hourly calls and generated tokens per endpoint current as calls stream in.
 
-    The watermark on the request time lets an hour's state (and the
-    de-duplication state of its calls) be dropped once ``lateness`` has
-    passed; calls arriving later than that are not counted.
+    A call logged more than ``lateness`` after its request is set aside in the
+    append-only files ``late_calls`` and not counted.  That depends on the
+    call alone, so the counts are the same however files fall into batches.
+    The state keeps one id per counted call, to count repeated rows once.
     """
-    calls = (read_stream(spark, folder, "model_responses", max_files_per_trigger)
-             .withWatermark("requested_at", lateness)
-             .dropDuplicatesWithinWatermark(["response_id"]))
+    stream = read_stream(spark, folder, "model_responses", max_files_per_trigger)
+    late = F.coalesce(F.col("logged_at") > F.col("requested_at") + F.expr(f"interval {lateness}"), F.lit(False))
+    append_files(stream.where(late), ws.path("late_calls"), ws.path("late_calls_checkpoint"))
+    calls = stream.where(~late).dropDuplicates(["response_id"])
     hourly = (calls.groupBy("endpoint", F.window("requested_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_calls"),
                    F.count(F.when(F.col("status") == "ok", 1)).alias("n_ok"),
@@ -224,41 +224,36 @@ def run_scores(spark: SparkSession, folder: str, ws: Workspace, runs: DataFrame,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each run's macro precision and recall current as calls stream in.
 
-    Each call is cleaned with its run's cleaner and scored against the
-    record's gold set by stream-static joins.  A streaming aggregation keeps,
-    per (run, record), the latest call with its scores in the state store
-    (a max over attempt, request time and id), so repeats and late or
-    out-of-order rows change nothing.  Each micro-batch carries the pairs it
-    updated; they replace their rows in a latest-rows table partitioned by
-    run (only touched runs are rewritten) and the touched runs' means are
-    recomputed exactly into the per-run score table.
+    The state store keeps the latest call per (run, record), a max over
+    attempt, request time and id, so repeats and late or out-of-order rows
+    change nothing.  Each micro-batch carries the pairs it changed; only those
+    are cleaned and scored against the gold sets.  Their scores are appended
+    as one partition per batch, where a pair's newest batch counts, and the
+    means of the runs in the batch are recomputed exactly.  A replayed batch
+    replaces its own partition, so a stop between the writes loses nothing.
     """
     calls = read_stream(spark, folder, "model_responses", max_files_per_trigger)
     gold = ev.gold_sets(records)
-    scored = (calls.join(ev.run_cleaners(runs), "run_id", "left")
-              .withColumn("cleaner", F.coalesce("cleaner", F.lit("strict_list")))
-              .select("run_id", "record_id", "attempt", "requested_at", "response_id",
-                      C.named_cleaner("cleaner", "response").alias("predictions"))
-              .join(gold, "record_id", "left")
-              .select("run_id", "record_id", "attempt", "requested_at", "response_id",
-                      entity_set("predictions").alias("pred_set"),
-                      F.coalesce("gold_set", F.array().cast("array<string>")).alias("gold_set")))
-    scored = ev.row_scores(scored)
-    latest = (scored.groupBy("run_id", "record_id")
-              .agg(F.max(F.struct("attempt", "requested_at", "response_id", "precision", "recall")).alias("c"))
-              .select("run_id", "record_id", "c.precision", "c.recall"))
+    latest = (calls.groupBy("run_id", "record_id")
+              .agg(F.max(F.struct("attempt", "requested_at", "response_id", "response")).alias("c"))
+              .select("run_id", "record_id", "c.response"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("run_bucket", run_bucket())
-        if not ws.exists("run_latest_scores"):
-            touched = ws.overwrite(batch, "run_latest_scores", partition_by=["run_bucket"])
-        else:
-            current = ws.read("run_latest_scores")
-            kept = (current.join(batch.select("run_bucket").distinct(), "run_bucket", "left_semi")
-                    .join(batch.select("run_id", "record_id"), ["run_id", "record_id"], "left_anti"))
-            touched = kept.unionByName(batch).checkpoint(eager=True)
-            ws.overwrite_partitions(touched, "run_latest_scores")
+        scored = ev.row_scores(
+            batch.join(ev.run_cleaners(runs), "run_id", "left")
+            .withColumn("cleaner", F.coalesce("cleaner", F.lit("strict_list")))
+            .withColumn("predictions", C.named_cleaner("cleaner", "response"))
+            .join(gold, "record_id", "left")
+            .select("run_id", "record_id", entity_set("predictions").alias("pred_set"),
+                    F.coalesce("gold_set", F.array().cast("array<string>")).alias("gold_set")))
+        scored = scored.select("run_id", "record_id", "precision", "recall").persist()
+        write_batch_partition(ws, scored, "run_latest_scores", batch_id)
+        touched = (ws.read("run_latest_scores").join(scored.select("run_id").distinct(), "run_id", "left_semi")
+                   .groupBy("run_id", "record_id")
+                   .agg(F.max(F.struct("batch_id", "precision", "recall")).alias("s"))
+                   .select("run_id", "record_id", "s.precision", "s.recall"))
         replace_rows(ws, "run_scores", ev.macro_scores(touched, "run_id"), ["run_id"], batch_id)
+        scored.unpersist()
 
     _run_available(latest.writeStream.outputMode("update").foreachBatch(write), ws.path("run_scores_checkpoint"))
     if not ws.exists("run_scores"):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pytest
 from spanscore.functions import cleaners as C
+from spanscore.functions.text import normalized_sentence
 
 E = []  # empty array
 
@@ -84,3 +85,16 @@ def test_cleaners_stay_in_the_jvm(spark, capsys):
     df.select(*[C.by_name(n, "raw") for n in C.CLEANERS]).explain()
     plan = capsys.readouterr().out
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_white_space_numbers_and_line_ends(spark):
+    """Made-up responses with rare white space and unusual numbers."""
+    def one(column, text):
+        return spark.createDataFrame([(text,)], "r string").select(column("r").alias("x")).first()["x"]
+
+    assert one(C.literal_list, "['a b',\f\"c\",\x0b'd\te' ]") == ["a b", "c", "d\te"]
+    assert one(C.embedded_json, "x [1.50, 1e3, \"2.50, 3\", true, null, 12345678901234567890.10]") == [
+        "1.50", "1e3", "2.50, 3", "true", None, "12345678901234567890.10"]
+    assert one(C.embedded_json, "[NaN]") == [] and one(C.embedded_json, "[+INF]") == []
+    assert one(normalized_sentence, " Abc \r") == "abc \r"
+

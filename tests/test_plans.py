@@ -63,6 +63,6 @@ def test_scans_are_pruned_and_filtered(spark, sf_small):
     assert "EqualTo(split,test)" in plan and "spans" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_fixed_tables_are_the_only_forced_broadcasts(spark, sf_small):
-    plan = _plan(runs.latest_model_version(spark, sf_small).where(F.lit(True)))
-    assert "BroadcastExchange" in plan
+def test_no_broadcast_is_forced(spark, sf_small):
+    plan = runs.latest_model_version(spark, sf_small)._jdf.queryExecution().logical().toString()
+    assert "strategy=broadcast" not in plan

@@ -17,6 +17,7 @@ import brute
 from spanscore.models import RuleListModel, RuleListModelFactory
 from spanscore.operators import inference as inf
 from spanscore.plans import cleaning, evaluation, inference, runs
+from spanscore.plans.inference import retry_until_complete
 from spanscore.sources.tables import Workspace, prompt_text
 from spanscore.streaming import jobs as sj
 
@@ -222,29 +223,41 @@ def test_backlog_in_bounded_batches(spark, odd, landing):
     assert ws.read("run_status").agg(F.max("applied_batch")).first()[0] == 1
 
 
-def test_throughput_closes_hours_after_lateness(spark, odd, landing):
-    import datetime
+@pytest.mark.parametrize("files_per_batch", [1, 128])
+def test_throughput_does_not_depend_on_batches(spark, odd, landing, files_per_batch):
     ws = Workspace(spark)
     calls = spark.read.parquet(f"{odd}/model_responses.parquet")
-    cut = calls.selectExpr("percentile_approx(unix_micros(requested_at), 0.5) AS m").first()["m"]
-    newer = calls.where(F.unix_micros("requested_at") >= cut)
-    older = calls.where(F.unix_micros("requested_at") < cut)
-    os.makedirs(landing, exist_ok=True)
-    newer.coalesce(1).write.parquet(f"{landing}/_stage_new")
-    older.coalesce(1).write.parquet(f"{landing}/_stage_old")
-    for tag in ("new", "old"):
-        staged = [f for f in os.listdir(f"{landing}/_stage_{tag}") if f.endswith(".parquet")]
-        os.rename(f"{landing}/_stage_{tag}/{staged[0]}", f"{landing}/model_responses-{tag}.parquet")
-        sj.endpoint_throughput(spark, landing, ws, lateness="2 days")
-    total = sj.latest_snapshot(ws, "endpoint_hourly").agg(F.sum("n_calls")).first()[0]
-    pdf = brute.table(odd, "model_responses").drop_duplicates("response_id")
-    ts = pdf.requested_at.map(lambda t: int(t.timestamp() * 1_000_000) if t.tzinfo else
-                              int(t.replace(tzinfo=datetime.timezone.utc).timestamp() * 1_000_000))
-    new_mask = ts >= cut
-    watermark = ts[new_mask].max() - 2 * 86_400_000_000
-    kept_old = int(((~new_mask) & (ts > watermark)).sum())
-    assert total == int(new_mask.sum()) + kept_old
-    assert kept_old < int((~new_mask).sum())
+    calls.repartitionByRange(3, F.desc("requested_at")).write.parquet(f"{landing}/model_responses.parquet")
+    got = sj.endpoint_throughput(spark, landing, ws, lateness="6 hours", max_files_per_trigger=files_per_batch)
+    late = calls.where("logged_at > requested_at + interval 6 hours")
+    counted = calls.exceptAll(late).select("response_id").distinct().count()
+    assert late.count() and got.agg(F.sum("n_calls")).first()[0] == counted
+    assert spark.read.parquet(ws.path("late_calls")).count() == late.count()
+
+
+def test_streams_read_folders_of_part_files(spark, odd, landing):
+    ws = Workspace(spark)
+    for name in ("training_events", "annotated_records", "model_responses"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(3).write.parquet(f"{landing}/{name}.parquet")
+    assert _rows(sj.run_status(spark, landing, ws)) == _rows(runs.training_run_status(spark, odd))
+    assert sj.split_ingest(spark, landing, ws).count() == spark.read.parquet(f"{odd}/annotated_records.parquet").count()
+    cleaned = sj.response_cleaning(spark, landing, ws)
+    assert cleaned.count() == spark.read.parquet(f"{odd}/model_responses.parquet").count()
+
+
+def test_one_bad_prompt_leaves_the_others_answered(spark):
+    class Failing:
+        def __call__(self):
+            def answer(prompts):
+                if any("bad" in p for p in prompts):
+                    raise ValueError("made up for the test")
+                return ["[a]"] * len(prompts)
+            return answer
+
+    prompts = spark.createDataFrame([(i, "bad" if i == 4 else f"p{i}") for i in range(13)], "record_id long, prompt string")
+    state = spark.createDataFrame([], "record_id long, attempt int, status string, response string")
+    rows = retry_until_complete(Workspace(spark), state, prompts, Failing()).collect()
+    assert len(rows) == 13 and [r.record_id for r in rows if r.response is None] == [4]
 
 
 def test_snapshot_tables_keep_one_complete_version(spark):
