@@ -72,6 +72,17 @@ def macro_scores(scored: DataFrame, *by: str) -> DataFrame:
                                    F.avg("recall").alias("recall"))
 
 
+def run_sums(scored: DataFrame) -> DataFrame:
+    """Per run: scored rows and the sums of their precision and recall, to pool runs by."""
+    return scored.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"),
+                                        F.sum("precision").alias("precision"), F.sum("recall").alias("recall"))
+
+
+def pooled(column: str) -> F.Column:
+    """Mean of a score over all rows of several runs, from :func:`run_sums`; NULL without rows."""
+    return F.try_divide(F.sum(column), F.sum("n_rows")).alias(column)
+
+
 def empty_prediction_rate(sets: DataFrame) -> DataFrame:
     """Rows, rows with an empty predicted set, and their share, per run."""
     return (sets.groupBy("run_id")
@@ -148,19 +159,19 @@ def row_deltas(scored: DataFrame, run_a: int, run_b: int) -> DataFrame:
     precision + recall = n_shared * (n_pred + n_gold) / (n_pred * n_gold),
     so the two sums are compared by cross-multiplying whole numbers.
     """
+    den = F.col("n_pred") * F.col("n_gold")
+    num = F.when(den == 0, F.lit(0)).otherwise(F.col("n_shared") * (F.col("n_pred") + F.col("n_gold")))
+    den = F.when(den == 0, F.lit(1)).otherwise(den)
+    score = F.struct("precision", "recall", num.cast("decimal(38,0)").alias("num"), den.cast("decimal(38,0)").alias("den"))
+
     def side(run_id, tag):
-        s = scored.where(F.col("run_id") == F.lit(run_id))
-        num = F.col("n_shared") * (F.col("n_pred") + F.col("n_gold"))
-        den = F.col("n_pred") * F.col("n_gold")
-        num = F.when(den == 0, F.lit(0)).otherwise(num)
-        den = F.when(den == 0, F.lit(1)).otherwise(den)
-        return s.select("record_id",
-                        F.col("precision").alias(f"precision_{tag}"),
-                        F.col("recall").alias(f"recall_{tag}"),
-                        num.cast("decimal(38,0)").alias(f"num_{tag}"),
-                        den.cast("decimal(38,0)").alias(f"den_{tag}"))
-
-    both = side(run_a, "a").join(side(run_b, "b"), "record_id")
+        return F.max(F.when(F.col("run_id") == F.lit(run_id), score)).alias(tag)
+
+    # Both runs are scored in one pass and brought together by record.
+    pairs = (scored.where(F.col("run_id").isin(run_a, run_b)).groupBy("record_id")
+             .agg(side(run_a, "a"), side(run_b, "b")).where(F.col("a").isNotNull() & F.col("b").isNotNull()))
+    both = pairs.select("record_id", *[F.col(f"{tag}.{c}").alias(f"{c}_{tag}")
+                                       for tag in "ab" for c in ("precision", "recall", "num", "den")])
     lhs = F.col("num_b") * F.col("den_a")
     rhs = F.col("num_a") * F.col("den_b")
     outcome = F.when(lhs > rhs, "better").when(lhs < rhs, "worse").otherwise("same")

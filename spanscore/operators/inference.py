@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spanscore.models import ModelFactory
@@ -104,3 +104,46 @@ def resume_inference(ws: Workspace, prompts: DataFrame, table: str, model_factor
         todo = prompts.join(ws.read(table).select(*key), key, "left_anti")
     answered = batch_infer(todo, model_factory, prompt_col, output_col, calls)
     return ws.append(answered.select(*key, output_col), table)
+
+
+def numbered(df: DataFrame, key: list[str], buckets: int = 4096) -> DataFrame:
+    """``df`` with a column ``position``: its rows counted from 0, without one global sort.
+
+    Rows are ranked inside hash buckets of their unique ``key``; only the
+    bucket sizes, at most ``buckets`` rows, are summed in one task.
+    """
+    rows = df.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+    before = F.sum("count").over(Window.orderBy("_bucket")) - F.col("count")
+    starts = rows.groupBy("_bucket").count().select("_bucket", before.alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
+    return (rows.withColumn("_rank", rank).join(starts, "_bucket")
+            .withColumn("position", F.col("_before") + F.col("_rank") - 1).drop("_bucket", "_before", "_rank"))
+
+
+def infer_in_parts(ws: Workspace, prompts: DataFrame, table: str, model_factory: ModelFactory, key: list[str],
+                   parts: int = 10, prompt_col: str = "prompt", output_col: str = "response",
+                   calls: Accumulator | None = None) -> DataFrame:
+    """Answer ``prompts`` in parts and save each part to ``table`` as soon as it is complete.
+
+    A part holds at most ``1 / parts`` of all prompts, rounded up.  A stop or
+    a model error loses only the part at work; the next call answers the rows
+    that ``table`` doesn't hold yet, in parts with new numbers, and nothing
+    when all are saved.  Returns ``key``, ``output_col`` and ``part``.
+    """
+    size = max(1, -(-prompts.count() // parts))
+    first, todo = 0, prompts
+    if ws.exists(table):
+        saved = ws.read(table)
+        newest = saved.agg(F.max("part")).first()[0]
+        first = 0 if newest is None else newest + 1
+        todo = prompts.join(saved.select(*key), key, "left_anti")
+    part = (F.floor(F.col("position") / size) + first).cast("bigint")
+    plan = ws.overwrite(numbered(todo.select(*key, prompt_col), key).withColumn("part", part).drop("position"),
+                        f"{table}_plan", partition_by=["part"])
+    last = plan.agg(F.max("part")).first()[0]
+    if last is None and ws.exists(table):
+        return ws.read(table)
+    for number in range(first, (first if last is None else last) + 1):
+        answered = batch_infer(plan.where(F.col("part") == number), model_factory, prompt_col, output_col, calls)
+        ws.append(answered.select(*key, output_col, "part"), table, partition_by=["part"])
+    return ws.read(table)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spanscore.functions.common import empty_strings
 from spanscore.functions.entities import ascii_lower, distinct_lower_words, span_texts, to_json_list
+from spanscore.session import shared_dir
 
 THRESHOLDS = tuple(Decimal(k) / 10 for k in range(1, 10))
 
@@ -60,6 +61,24 @@ def lexicon_hits(records: DataFrame, lexicon: DataFrame, *carry: str) -> DataFra
             .agg(F.sort_array(F.collect_list(F.struct("pos", "token", *carry))).alias("hits")))
 
 
+def combinations(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Pairs of lexicon words found together in a text, with the texts holding both and each.
+
+    ``texts`` has record_id and sentence.  Texts with the same words are
+    counted first, so common sets of words are paired once; the pairs of one
+    text are bounded by its own lexicon words.
+    """
+    shared_dir(texts.sparkSession)
+    found = lexicon_hits(texts, lexicon).select(F.array_sort(F.transform("hits", lambda h: h["token"])).alias("words"))
+    sets = found.groupBy("words").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    first = sets.select("words", "n", F.posexplode("words").alias("at", "entity_a"))
+    pairs = (first.select("n", "entity_a", F.explode(F.slice("words", F.col("at") + 2, F.size("words"))).alias("entity_b"))
+             .groupBy("entity_a", "entity_b").agg(F.sum("n").alias("n_together")))
+    single = first.groupBy("entity_a").agg(F.sum("n").alias("n_a"))
+    return (pairs.join(single, "entity_a").join(single.toDF("entity_b", "n_b"), "entity_b")
+            .select("entity_a", "entity_b", "n_together", "n_a", "n_b"))
+
+
 def apply_lexicon(records: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``record_id, response``: a compact JSON list of each record's lexicon words.
 

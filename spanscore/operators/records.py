@@ -120,9 +120,10 @@ def top_entities(vocabulary: DataFrame, split: str = "train", k: int = 20) -> Da
 
 def unseen_entities(vocabulary: DataFrame) -> DataFrame:
     """Entities of the test split that never occur as gold in the train split."""
-    test = vocabulary.where(F.col("split") == "test").select("entity", F.col("n_records").alias("n_test_records"))
-    train = vocabulary.where(F.col("split") == "train").select("entity")
-    return test.join(train, "entity", "left_anti")
+    per_entity = vocabulary.where(F.col("split").isin(*SPLITS)).groupBy("entity").agg(
+        F.max(F.when(F.col("split") == "test", F.col("n_records"))).alias("n_test_records"),
+        F.bool_or(F.col("split") == "train").alias("trained"))
+    return per_entity.where(~F.col("trained")).select("entity", "n_test_records")
 
 
 def case_variants(records: DataFrame) -> DataFrame:

@@ -118,3 +118,23 @@ def paired_run_comparison(spark: SparkSession, root: str, run_a: int | None = No
                           run_b: int | None = None) -> DataFrame:
     """Whether run B beats run A beyond noise: paired differences over shared records."""
     return ev.paired_comparison(side_by_side_row_deltas(spark, root, run_a, run_b))
+
+
+def model_quality_speed_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: pooled precision and recall, mean latency and tokens of its live inference runs.
+
+    Scores and calls are summed per run before they meet the runs.
+    """
+    runs = live_inference_runs(read_table(spark, root, "tracker_runs")).select("run_id", "model_name")
+    calls = rs.distinct_calls(read_table(spark, root, "model_responses"),
+                              "run_id", "status", "latency_ms", "input_tokens", "output_tokens")
+    latency = F.when(F.col("status") == "ok", F.col("latency_ms"))
+    tokens = F.coalesce("input_tokens", F.lit(0)).cast("bigint") + F.coalesce("output_tokens", F.lit(0))
+    usage = calls.groupBy("run_id").agg(F.sum(latency).alias("latency"), F.count(latency).alias("n_timed"),
+                                        F.sum(tokens).alias("tokens"))
+    n_rows, total = F.coalesce(F.sum("n_rows"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))
+    return (runs.join(ev.run_sums(scored(spark, root)), "run_id", "left").join(usage, "run_id", "left")
+            .groupBy("model_name")
+            .agg(F.count(F.lit(1)).alias("n_runs"), n_rows.alias("n_rows"), ev.pooled("precision"), ev.pooled("recall"),
+                 F.try_divide(F.sum("latency"), F.sum("n_timed")).alias("mean_latency_ms"),
+                 total.alias("total_tokens"), F.try_divide(total, n_rows).alias("tokens_per_row")))

@@ -14,7 +14,9 @@ from spanscore.functions.common import empty_strings
 from spanscore.functions.entities import ascii_lower, distinct_lower_words, entity_set, span_texts, to_json_list
 from spanscore.operators import evaluation as ev
 from spanscore.operators import lexicon as lx
+from spanscore.operators import runs as rn
 from spanscore.plans.common import test_records
+from spanscore.plans.records import chat_to_examples
 from spanscore.session import shared_dir
 from spanscore.sources.tables import Workspace, read_table
 
@@ -33,6 +35,41 @@ def extractor_apply_lexicon(spark: SparkSession, root: str, threshold=Decimal("0
     return lx.apply_lexicon(test_records(spark, root), lexicon)
 
 
+def entity_combinations(spark: SparkSession, root: str, threshold=Decimal("0.5")) -> DataFrame:
+    """Entities that the fitted lexicon finds together in the records' paragraphs."""
+    records = read_table(spark, root, "annotated_records")
+    paragraphs = records.select("record_id", F.col("paragraph").alias("sentence")).where(F.col("sentence").isNotNull())
+    return lx.combinations(paragraphs, lx.fit_lexicon(records, threshold))
+
+
+def chat_extractor_fit_eval(spark: SparkSession, root: str, threshold=Decimal("0.5"),
+                            experiment: str = "chat-extractor", ws: Workspace | None = None) -> DataFrame:
+    """Fit the lexicon on the chat examples of split train; score it on two sets and log the runs.
+
+    The sets are the chat examples of split eval and the annotated test
+    records.  Lexicon and raw responses are saved before cleaning.
+    """
+    ws = ws or Workspace(spark)
+    examples = chat_to_examples(spark, root).select(
+        F.col("example_id").alias("record_id"), "split", "sentence",
+        F.transform("entities", lambda e: F.struct(e.alias("text"))).alias("spans"))
+    lexicon = ws.overwrite(lx.fit_lexicon(examples, threshold), "chat_lexicon")
+    scores = []
+    for name, rows in (("chat_eval", examples.where(F.col("split") == "eval")), ("annotated_test", test_records(spark, root))):
+        answers = ws.overwrite(lx.apply_lexicon(rows, lexicon), f"{name}_responses")
+        sets = ev.gold_sets(rows).join(answers, "record_id").select(
+            "gold_set", entity_set(C.literal_list("response")).alias("pred_set"))
+        scores.append(ev.macro_scores(ev.row_scores(sets)).withColumn("eval_set", F.lit(name)))
+    summary = ws.overwrite(scores[0].unionByName(scores[1]).select(
+        "eval_set", F.lit(lexicon.count()).cast("bigint").alias("lexicon_size"), "n_rows", "precision", "recall"),
+        "chat_extractor_scores")
+    params = F.create_map(F.lit("model"), F.lit("token-lexicon"), F.lit("cleaner"), F.lit("literal_list"),
+                          F.lit("lexicon_threshold"), F.lit(str(threshold)))
+    rn.log_runs(ws, summary.select(F.lit(experiment).alias("experiment"), F.col("eval_set").alias("run_name"),
+                                   params.alias("params"), "precision", "recall"))
+    return summary
+
+
 def lexicon_threshold_sweep(spark: SparkSession, root: str, thresholds=lx.THRESHOLDS) -> DataFrame:
     """Fit and score the lexicon at several thresholds in one pass.
 

@@ -39,8 +39,19 @@ def batch_infer_stub(spark: SparkSession, root: str, prompt_id: int = DEFAULT_PR
                               keep=["record_id", "response"], calls=calls)
 
 
+def inference_incremental_save(spark: SparkSession, root: str, prompt_id: int = DEFAULT_PROMPT_ID, parts: int = 10,
+                               model_factory: ModelFactory | None = None, ws: Workspace | None = None,
+                               calls=None) -> DataFrame:
+    """Answer the test prompts part by part, so that a stop loses only the part at work."""
+    ws = ws or Workspace(spark)
+    instruction = prompt_text(spark, root, prompt_id)
+    factory = model_factory or RuleListModelFactory(instruction)
+    return inf.infer_in_parts(ws, _test_prompts(spark, root, instruction), "responses_in_parts", factory,
+                              ["record_id"], parts, calls=calls)
+
+
 def baseline_eval_run(spark: SparkSession, root: str, prompt_id: int = DEFAULT_PROMPT_ID,
-                      experiment: str = "baseline-eval", run_name: str = "baseline",
+                      experiment: str = "baseline-eval", run_name: str = "baseline", model_name: str = "rule-list",
                       model_factory: ModelFactory | None = None, ws: Workspace | None = None) -> DataFrame:
     """Score a model on the test split end to end and record the run.
 
@@ -56,7 +67,8 @@ def baseline_eval_run(spark: SparkSession, root: str, prompt_id: int = DEFAULT_P
     sets = saved.select(entity_set(C.strict_list("response")).alias("pred_set"),
                         entity_set(span_texts("spans")).alias("gold_set"))
     summary = ws.overwrite(ev.macro_scores(ev.row_scores(sets)), "baseline_scores")
-    params = F.create_map(F.lit("prompt"), F.lit(instruction),
+    params = F.create_map(F.lit("model"), F.lit(model_name),
+                          F.lit("prompt"), F.lit(instruction),
                           F.lit("prompt_id"), F.lit(str(prompt_id)),
                           F.lit("cleaner"), F.lit("strict_list"))
     rn.log_runs(ws, summary.select(F.lit(experiment).alias("experiment"), F.lit(run_name).alias("run_name"),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.operators import runs as rn
-from spanscore.plans.common import default_experiment
+from spanscore.operators import evaluation as ev
+from spanscore.plans.common import default_experiment, live_inference_runs, scored
 from spanscore.plans.evaluation import run_scoreboard
 from spanscore.sources.tables import Workspace, read_table
 
@@ -85,3 +86,28 @@ def model_version_lineage(spark: SparkSession, root: str) -> DataFrame:
 def experiment_run_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Runs per experiment by kind and deletion, with their start range."""
     return rn.run_inventory(read_table(spark, root, "tracker_runs"))
+
+
+def trained_version_scores(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Precision and recall that each trained, registered model version reached in inference runs.
+
+    The scores are also logged to the training run.  A training run unknown
+    to the tracker is logged under experiment ``untracked``.
+    """
+    ws = ws or Workspace(spark)
+    tracker = read_table(spark, root, "tracker_runs")
+    trained = (read_table(spark, root, "model_versions").where(F.col("source_run_id").isNotNull())
+               .select(F.col("source_run_id").alias("training_run_id"), "model_name",
+                       rn.version_number("version").alias("version_number")).distinct())
+    used = live_inference_runs(tracker).select("run_id", "model_name", rn.version_number("model_version").alias("version_number"))
+    per_run = used.join(ev.run_sums(scored(spark, root)), "run_id", "left")
+    summary = ws.overwrite(
+        trained.join(per_run, ["model_name", "version_number"]).groupBy("training_run_id", "model_name", "version_number")
+        .agg(F.count(F.lit(1)).alias("n_runs"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+             ev.pooled("precision"), ev.pooled("recall")), "trained_version_scores")
+    source = tracker.select(F.col("run_id").alias("training_run_id"), "experiment", "run_name")
+    params = F.create_map(F.lit("model"), F.col("model_name"), F.lit("version"), F.col("version_number").cast("string"))
+    rn.log_runs(ws, summary.join(source, "training_run_id", "left").select(
+        F.coalesce("experiment", F.lit("untracked")).alias("experiment"), F.col("training_run_id").alias("run_id"),
+        "run_name", params.alias("params"), "precision", "recall"))
+    return summary

@@ -32,6 +32,11 @@ def streaming_endpoint_throughput(spark: SparkSession, root: str, ws: Workspace
     return sj.endpoint_throughput(spark, root, ws or Workspace(spark))
 
 
+def streaming_endpoint_throughput_closed_hours(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Final hourly per-endpoint calls and tokens of closed hours, from the streamed call log."""
+    return sj.closed_hours(spark, root, ws or Workspace(spark))
+
+
 def streaming_run_status(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     """Training run status maintained from the streamed event feed."""
     return sj.run_status(spark, root, ws or Workspace(spark))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
+from spanscore.functions.common import utc_hour
 from spanscore.functions.entities import entity_set
 from spanscore.functions.text import prompt
 from spanscore.models import ModelFactory
@@ -192,6 +193,37 @@ def endpoint_throughput(spark: SparkSession, folder: str, ws: Workspace, latenes
         (F.col("output_tokens") / F.lit(3600.0)).alias("tokens_per_second"))
 
 
+def closed_hours(spark: SparkSession, folder: str, ws: Workspace, lateness: str = "1 hour",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Final hourly calls and tokens per endpoint, for hours that closed ``lateness`` after their end.
+
+    A call logged after its hour closed goes to the files ``calls_after_closing``
+    instead.  An hour is published once any call was logged at or after its
+    closing moment.  Both depend on the logged times alone, not on batches.
+    The state keeps one id per call, to count repeated rows once.
+    """
+    calls = (read_stream(spark, folder, "model_responses", max_files_per_trigger).dropDuplicates(["response_id"])
+             .withColumn("hour", utc_hour("requested_at")))
+    closing = F.col("hour") + F.expr(f"interval 1 hour + interval {lateness}")
+    late = F.col("logged_at") >= closing
+    append_files(calls.where(late), ws.path("calls_after_closing"), ws.path("calls_after_closing_checkpoint"))
+    hourly = calls.groupBy("endpoint", "hour").agg(
+        F.count(F.when(~late, 1)).alias("n_calls"),
+        F.count(F.when(~late & (F.col("status") == "ok"), 1)).alias("n_ok"),
+        F.coalesce(F.sum(F.when(~late, F.col("output_tokens"))), F.lit(0)).cast("bigint").alias("output_tokens"),
+        F.max("logged_at").alias("newest"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_rows(ws, "closed_hours", batch, ["endpoint", "hour"], batch_id)
+
+    _run_available(hourly.writeStream.outputMode("update").foreachBatch(write), ws.path("closed_hours_checkpoint"))
+    if not ws.exists("closed_hours"):
+        return spark.createDataFrame([], "endpoint string, hour timestamp, n_calls bigint, n_ok bigint, output_tokens bigint")
+    rows = latest_snapshot(ws, "closed_hours")
+    newest = F.lit(rows.agg(F.max("newest")).first()[0]).cast("timestamp")
+    return rows.where((closing <= newest) & (F.col("n_calls") > 0)).drop("newest")
+
+
 def run_status(spark: SparkSession, folder: str, ws: Workspace,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each training run's status current as its events arrive, in any order.
