@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
 from spanscore.functions.common import empty_strings
-from spanscore.functions.entities import ascii_lower, distinct_lower_words, entity_set, span_texts, to_json_list
+from spanscore.functions.entities import distinct_lower_words, entity_set, span_texts, to_json_list
 from spanscore.operators import evaluation as ev
 from spanscore.operators import lexicon as lx
 from spanscore.operators import runs as rn
@@ -123,38 +123,32 @@ def _token_features(token) -> F.Column:
     return F.array(*feats)
 
 
-def _labelled_words(records: DataFrame) -> DataFrame:
-    gold = F.transform(F.filter(span_texts("spans"), lambda x: x.isNotNull()), lambda x: ascii_lower(x))
-    rows = records.select("record_id", F.posexplode(distinct_lower_words("sentence")).alias("pos", "token"),
-                          F.coalesce(gold, empty_strings()).alias("gold"))
-    return rows.select("record_id", "pos", "token",
-                       F.array_contains("gold", F.col("token")).cast("double").alias("label"),
-                       _token_features("token").alias("features_raw"))
-
-
 def extractor_fit_logistic(spark: SparkSession, root: str, num_features: int = 1 << 18,
                            max_iter: int = 20, reg_param: float = 1e-4) -> DataFrame:
     """Fit a logistic-regression word classifier on the train split and extract test entities.
 
     Each distinct word of a sentence is one example, described by hashed
     word, prefix, suffix and length features and labelled by whether it is
-    a gold entity of its record.  Training runs on Spark ML (distributed
-    L-BFGS).  Each test record gets the JSON list of its words classified
-    as entities, in order of first occurrence, and its row scores.
-    Twenty L-BFGS iterations reach the held-out quality of fifty on these
-    tables in about half the time.
+    a gold entity of its record.  Features depend on the word alone, so equal
+    examples are counted first and weighted by their number: training reads
+    the vocabulary, not the sentences.  Each distinct test word is classified
+    once; test records answer with the JSON list of their entity words, in
+    order of first occurrence, and get their row scores.
     """
     records = read_table(spark, root, "annotated_records")
-    train = records.where((F.col("split") == "train") & F.col("sentence").isNotNull())
     hasher = HashingTF(inputCol="features_raw", outputCol="features", numFeatures=num_features, binary=True)
-    model = LogisticRegression(maxIter=max_iter, regParam=reg_param).fit(hasher.transform(_labelled_words(train)))
+
+    def case(label, count):
+        return F.struct(F.lit(label).alias("label"), count.cast("double").alias("weight"))
+
+    counted = F.array(case(1.0, F.col("n_gold")), case(0.0, F.col("n_examples") - F.col("n_gold")))
+    cases = (lx.word_stats(records).select(_token_features("token").alias("features_raw"), F.explode(counted).alias("c"))
+             .select("features_raw", "c.label", "c.weight").where(F.col("weight") > 0))
+    model = LogisticRegression(maxIter=max_iter, regParam=reg_param, weightCol="weight").fit(hasher.transform(cases))
     test = test_records(spark, root)
-    predicted = model.transform(hasher.transform(_labelled_words(test))).where(F.col("prediction") == 1.0)
-    found = (predicted.groupBy("record_id")
-             .agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("hits")))
-    words = F.coalesce(F.transform("hits", lambda h: h["token"]), empty_strings())
-    rows = (test.select("record_id", entity_set(span_texts("spans")).alias("gold_set"))
-            .join(found, "record_id", "left")
-            .select("record_id", "gold_set", to_json_list(words).alias("response")))
+    words = (test.select(F.explode(distinct_lower_words("sentence")).alias("token")).distinct()
+             .withColumn("features_raw", _token_features("token")))
+    entities = model.transform(hasher.transform(words)).where(F.col("prediction") == 1.0).select("token")
+    rows = ev.gold_sets(test).join(lx.apply_lexicon(test, entities), "record_id")
     scored = ev.row_scores(rows.withColumn("pred_set", entity_set(C.literal_list("response"))))
     return scored.select("record_id", "response", "precision", "recall")
