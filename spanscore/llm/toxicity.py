@@ -108,7 +108,8 @@ def fit_label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 20, tru
 
 def fit_linear(features: np.ndarray, targets: np.ndarray, penalty: float = 1e-4, steps: int = 1200) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets, both classes weighing the same."""
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
+    # Double precision like the weights: numpy would otherwise convert the whole matrix in every step.
+    x = np.hstack([features, np.ones((len(features), 1))])
     weigh = np.where(targets > 0.5, 0.5 / max(1, (targets > 0.5).sum()), 0.5 / max(1, (targets <= 0.5).sum()))
     w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     rate = 4 / (weigh @ (x * x).sum(axis=1) + penalty)
