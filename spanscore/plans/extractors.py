@@ -5,7 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,6 +124,72 @@ def _token_features(token) -> F.Column:
     return F.array(*feats)
 
 
+def word_chances(records: DataFrame, words: DataFrame, max_iter: int = 300, reg_param: float = 1e-4) -> DataFrame:
+    """``token, chance``: how likely each row of ``words`` is an entity, judged by its ending.
+
+    A logistic regression learns from every distinct word of every train
+    record, labelled by whether it is gold there.  Features are the word's
+    endings of exactly two, three and four letters.  Words with the same last
+    four letters look the same to it and are counted together first, so it
+    trains on at most 26 + 26^2 + 26^3 + 26^4 rows per label, however many
+    records there are.  If no train word has two letters, every chance is 0.
+    """
+    def endings(word):
+        return F.transform(F.filter(F.array(F.lit(2), F.lit(3), F.lit(4)), lambda n: n <= F.length(word)),
+                           lambda n: F.right(word, n))
+
+    def case(label, count):
+        return F.struct(F.lit(label).alias("label"), count.cast("double").alias("weight"))
+
+    shared_dir(records.sparkSession)
+    counted = (lx.word_stats(records).groupBy(F.right("token", F.lit(4)).alias("ending"))
+               .agg(F.sum("n_gold").alias("n_gold"), F.sum("n_examples").alias("n_examples")))
+    cases = (counted.select(endings(F.col("ending")).alias("endings"), F.explode(F.array(
+        case(1.0, F.col("n_gold")), case(0.0, F.col("n_examples") - F.col("n_gold")))).alias("c"))
+        .select("endings", "c.*").where(F.col("weight") > 0).checkpoint(eager=True))
+    if cases.where(F.size("endings") > 0).isEmpty():
+        return words.select("token", F.lit(0.0).alias("chance"))
+    features = CountVectorizer(inputCol="endings", outputCol="features", binary=True,
+                               vocabSize=26 ** 2 + 26 ** 3 + 26 ** 4).fit(cases)
+    model = LogisticRegression(maxIter=max_iter, tol=1e-9, regParam=reg_param, standardization=False,
+                               weightCol="weight").fit(features.transform(cases))
+    judged = model.transform(features.transform(words.select("token", endings(F.col("token")).alias("endings"))))
+    return judged.select("token", F.get(vector_to_array("probability"), F.lit(1)).alias("chance"))
+
+
+def logistic_vs_lexicon_threshold(spark: SparkSession, root: str, thresholds=lx.THRESHOLDS) -> DataFrame:
+    """Score the ending classifier and the lexicon on the test split at the same thresholds.
+
+    The classifier is fitted once and its likely words join the test records
+    once; words below the lowest threshold, the very common ones among them,
+    never reach that join.
+    """
+    test = test_records(spark, root)
+    words = test.select(F.explode(distinct_lower_words("sentence")).alias("token")).distinct()
+    likely = (word_chances(read_table(spark, root, "annotated_records"), words)
+              .where(F.col("chance") >= float(min(thresholds))))
+    rows = (ev.gold_sets(test).join(lx.lexicon_hits(test, likely, "chance"), "record_id", "left")
+            .select("gold_set", "hits", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold")))
+    found = F.transform(F.filter("hits", lambda h: h["chance"] >= F.col("threshold")), lambda h: h["token"])
+    logistic = ev.macro_scores(ev.row_scores(rows.select("threshold", "gold_set", entity_set(found).alias("pred_set"))),
+                               "threshold")
+    return (lexicon_threshold_sweep(spark, root, thresholds)
+            .select("threshold", "n_rows", F.col("precision").alias("lexicon_precision"), F.col("recall").alias("lexicon_recall"))
+            .join(logistic.drop("n_rows"), "threshold", "left")
+            .select("threshold", "n_rows", F.col("precision").alias("logistic_precision"),
+                    F.col("recall").alias("logistic_recall"), "lexicon_precision", "lexicon_recall"))
+
+
+def extractor_fit_logistic_scores(spark: SparkSession, root: str, threshold=Decimal("0.5")) -> DataFrame:
+    """Precision and recall of the ending classifier and of the lexicon, one row each."""
+    def model(name):
+        return F.struct(F.lit(name).alias("model"), "n_rows", F.col(f"{name}_precision").alias("precision"),
+                        F.col(f"{name}_recall").alias("recall"))
+
+    both = logistic_vs_lexicon_threshold(spark, root, (threshold,))
+    return both.select(F.explode(F.array(model("logistic"), model("lexicon"))).alias("m")).select("m.*")
+
+
 def extractor_fit_logistic(spark: SparkSession, root: str, num_features: int = 1 << 18,
                            max_iter: int = 20, reg_param: float = 1e-4) -> DataFrame:
     """Fit a logistic-regression word classifier on the train split and extract test entities.
