@@ -136,14 +136,16 @@ def finetuned_side_by_side_eval(spark: SparkSession, root: str, run_id: int | No
     per_model = rows.select("gold_set", F.explode("m").alias("m")).select("gold_set", "m.model", "m.pred_set")
     summary = ws.overwrite(ev.macro_scores(ev.row_scores(per_model), "model"), "side_by_side_scores")
     rn.reset_experiment(ws, experiment)
+    base_model = (read_table(spark, root, "tracker_runs").where(F.col("run_id") == run_id)
+                  .agg(F.max("model_name")).scalar())
     logged = summary.select(
         F.lit(experiment).alias("experiment"),
         F.when(F.col("model") == "baseline", F.lit(run_id)).otherwise(
             F.xxhash64(F.lit(experiment), F.lit("fitted"), F.lit(run_id))).alias("run_id"),
         F.col("model").alias("run_name"),
         F.when(F.col("model") == "baseline",
-               F.create_map(F.lit("cleaner"), F.lit("strict_list")))
-         .otherwise(F.create_map(F.lit("cleaner"), F.lit("literal_list"),
+               F.create_map(F.lit("model"), base_model, F.lit("cleaner"), F.lit("strict_list")))
+         .otherwise(F.create_map(F.lit("model"), F.lit("token-lexicon"), F.lit("cleaner"), F.lit("literal_list"),
                                  F.lit("lexicon_threshold"), F.lit(str(threshold)))).alias("params"),
         "precision", "recall")
     rn.log_runs(ws, logged)

@@ -159,6 +159,7 @@ def test_runs_are_logged(spark, sf_small, name):
     logged = ws.read("runs").collect()
     assert len(logged) == 2 * len(out)
     assert {r["metric"] for r in logged} == {"precision", "recall"}
+    assert all(r["params"]["model"] for r in logged)
     n_test = int((brute.table(sf_small, "annotated_records").split == "test").sum())
     assert all(r["n_rows"] == n_test for r in out)
 
