@@ -1,11 +1,13 @@
 """Find benchmark passages inside documents, small edits included.
 
-Benchmark items are cut into overlapping segments.  A segment that occurs in
-a document with at most ``k`` edits shares at least ``n - q + 1 - k * q`` of
-its character q-grams with it, all of them on neighbouring diagonals (place
-in the document less place in the segment).  Shared q-grams are counted in
-overlapping diagonal bands, bands below that count are dropped, and the rest
-are verified by banded alignment.  The filter loses no occurrence.
+A benchmark item matches by any stretch of a given length, wherever it starts.
+A stretch of ``n`` characters that occurs in a document with at most ``k``
+edits shares at least ``n - q + 1 - k * q`` of its character q-grams with it,
+all of them on neighbouring diagonals (place in the document less place in the
+item).  Shared q-grams are put in overlapping diagonal bands and ordered by
+their place in the item; where enough of them lie within one stretch, the
+stretches around them are verified by banded alignment.  The filter loses no
+occurrence.
 """
 
 from __future__ import annotations
@@ -44,11 +46,12 @@ def slots(codes: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Segments:
-    """Segments of benchmark items and an index of their q-grams."""
+class Passages:
+    """Benchmark items, the length of stretch that matches, and an index of q-grams."""
 
     items: list[int]
     texts: list[bytes]
+    lengths: list[int]
     edits: list[int]
 
     def __post_init__(self) -> None:
@@ -60,13 +63,14 @@ class Segments:
         self.codes, self.of, self.at = codes[order], of[order], at[order]
         self.present = np.zeros(1 << TABLE_BITS, dtype=bool)
         self.present[slots(self.codes)] = True
-        self.needed = np.array([max(1, len(t) - GRAM + 1 - k * GRAM) for t, k in zip(self.texts, self.edits)])
-        self.band = np.array(self.edits) + 1
+        self.spans = np.array(self.lengths, dtype=np.int64) - GRAM
+        self.needed = np.array([max(1, n - GRAM + 1 - k * GRAM) for n, k in zip(self.lengths, self.edits)], dtype=np.int64)
+        self.band = np.array(self.edits, dtype=np.int64) + 1
         self.longest = max(map(len, self.texts), default=0)
-        self.reach = max((len(t) + k for t, k in zip(self.texts, self.edits)), default=0)
+        self.reach = max((n + k for n, k in zip(self.lengths, self.edits)), default=0)
 
     def found_in(self, text: bytes) -> dict[int, int]:
-        """``{item: edits}`` for the items with a segment in the text."""
+        """``{item: edits}`` for the items with a stretch in the text."""
         best: dict[int, int] = {}
         for start in range(0, len(text), SLICE_BYTES):
             for item, edits in self._found_in_slice(text[start:start + SLICE_BYTES + 2 * self.reach]).items():
@@ -83,28 +87,36 @@ class Segments:
         if not counts.any():
             return {}
         rows = np.repeat(left - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        segment = self.of[rows]
+        number, at = self.of[rows], self.at[rows]
         # Each band joins two neighbouring strips of diagonals, each wider than the edit budget.
-        strip = (np.repeat(places, counts) - self.at[rows] + self.longest) // self.band[segment] + 1
+        strip = (np.repeat(places, counts) - at + self.longest) // self.band[number] + 1
         most = len(text) + self.longest + 2
-        keys, shared = np.unique(np.concatenate([segment * most + strip, segment * most + strip - 1]),
-                                 return_counts=True)
-        segments, strips = np.divmod(keys, most)
-        kept = shared >= self.needed[segments]
+        keys = number * most + strip
+        keys, at = np.divmod(np.sort(np.concatenate([keys, keys - 1]) * self.longest + np.concatenate([at, at])), self.longest)
+        # A stretch may match where the last of the shared q-grams it needs is near enough to the first.
+        number = keys // most
+        last = np.arange(len(keys)) + self.needed[number] - 1
+        inside = np.minimum(last, len(keys) - 1)
+        first = np.flatnonzero((last < len(keys)) & (keys[inside] == keys) & (at[inside] - at <= self.spans[number]))
         best: dict[int, int] = {}
-        for s, b in zip(segments[kept].tolist(), strips[kept].tolist()):
-            item, part, k, width = self.items[s], self.texts[s], self.edits[s], int(self.band[s])
+        for group in np.split(first, np.flatnonzero(np.diff(keys[first])) + 1) if len(first) else ():
+            n, b = divmod(int(keys[group[0]]), most)
+            item, part, length, k, width = self.items[n], self.texts[n], self.lengths[n], self.edits[n], int(self.band[n])
             if best.get(item) == 0:
                 continue
-            start = (b - 1) * width - self.longest
-            region = text[max(0, start - k):start + 2 * width + len(part) + k]
-            edits = 0 if part in region else best_alignment(part, region, k)
+            starts = joined_ranges(at[inside[group]] - self.spans[n], at[group], len(part) - length)
+            diagonal, middle = (b - 1) * width - self.longest, int(starts[len(starts) // 2])
+            # The part of the text beside the stretches; zero bytes, which no text holds, stand before its start.
+            begin = diagonal + int(starts[0])
+            region = bytes(max(0, -begin)) + text[max(0, begin):max(0, diagonal + int(starts[-1]) + length + 2 * width)]
+            edits = (0 if part[middle:middle + length] in region else
+                     best_alignment(part[starts[0]:starts[-1] + length], region, k, starts - starts[0], length, 2 * width))
             if edits <= min(k, best.get(item, k)):
                 best[item] = edits
         return best
 
     def _crowded(self, hit: np.ndarray) -> np.ndarray:
-        """Places of hits in a stretch with enough hits for some segment."""
+        """Places of hits in a stretch with enough hits for some item."""
         total = np.concatenate(([0], np.cumsum(hit, dtype=np.int32)))
         reach = min(self.reach, len(hit))
         full = total[reach:] - total[:-reach] >= self.needed.min()
@@ -116,46 +128,53 @@ class Segments:
         return np.flatnonzero(hit & (np.cumsum(edge)[:-1] > 0))
 
 
-def best_alignment(segment: bytes, region: bytes, most: int) -> int:
+def joined_ranges(low: np.ndarray, high: np.ndarray, most: int) -> np.ndarray:
+    """All numbers from 0 to ``most`` that lie in some range, both ends included."""
+    edge = np.zeros(most + 2, dtype=np.int64)
+    np.add.at(edge, low.clip(0, most), 1)
+    np.add.at(edge, high.clip(0, most) + 1, -1)
+    return np.flatnonzero(np.cumsum(edge)[:-1])
+
+
+def best_alignment(segment: bytes, region: bytes, most: int, starts: np.ndarray | None = None,
+                   length: int = 0, width: int = 0) -> int:
     """Fewest edits that turn ``segment`` into any part of ``region``.
 
-    Only exact up to ``most``; the region is a band, a few characters longer
-    than the segment.
+    With ``starts``, fewest edits for any stretch of ``length`` characters of
+    the segment that begins at one of them; each stretch is only compared on
+    the ``width`` diagonals from its own start on.  Only exact up to ``most``.
     """
-    target = np.frombuffer(region, dtype=np.uint8)
-    steps = np.arange(len(target) + 1)
-    row = np.zeros(len(target) + 1, dtype=np.int64)
-    for i, c in enumerate(segment, 1):
-        down = np.minimum(row[:-1] + (target != c), row[1:] + 1)
-        row = np.minimum.accumulate(np.concatenate(([i], down)) - steps) + steps
+    if starts is None:
+        starts, length, width = np.zeros(1, dtype=np.int64), len(segment), len(segment) + len(region) + 1
+        region = bytes(len(segment)) + region
+    source = np.frombuffer(segment, dtype=np.uint8)
+    target = np.frombuffer(region.ljust(int(starts[-1]) + length + width, b"\0"), dtype=np.uint8)
+    beside = np.lib.stride_tricks.sliding_window_view(target, width)
+    steps = np.arange(width, dtype=np.int32)
+    row = np.zeros((len(starts), width), dtype=np.int32)
+    for i in range(length):
+        down = row + (beside[starts + i] != source[starts + i, None])
+        np.minimum(down[:, :-1], row[:, 1:] + 1, out=down[:, :-1])
+        row = np.minimum.accumulate(down - steps, axis=1) + steps
         if row.min() > most:
             return most + 1
     return int(row.min())
 
 
-def cut_segments(items: list[tuple[int, str | None]], segment_chars: int, edit_share: float,
-                 least_chars: int) -> Segments:
-    found = Segments([], [], [])
-    for item, text in items:
-        whole = normal_text(text)
-        if len(whole) < least_chars:
-            continue
-        last = max(0, len(whole) - segment_chars)
-        for start in sorted({*range(0, last, segment_chars // 2), last}):
-            part = whole[start:start + segment_chars]
-            found.items.append(item)
-            found.texts.append(part)
-            found.edits.append(int(len(part) * edit_share))
-    return Segments(found.items, found.texts, found.edits)
+def index_passages(items: list[tuple[int, str | None]], segment_chars: int, edit_share: float,
+                   least_chars: int) -> Passages:
+    kept = [(item, whole) for item, text in items if len(whole := normal_text(text)) >= least_chars]
+    lengths = [min(len(whole), segment_chars) for _, whole in kept]
+    return Passages([i for i, _ in kept], [t for _, t in kept], lengths, [int(n * edit_share) for n in lengths])
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       segment_chars: int = 120, edit_share: float = 0.06, least_chars: int = 40) -> DataFrame:
     """``(doc_id, item_id, edits)`` for every benchmark item found in a document.
 
-    A document matches an item if it holds a segment of ``segment_chars``
-    characters of it (the whole item, if shorter) with at most ``edit_share``
-    edits per character.  Case, punctuation and white space don't count.
+    A document matches an item if it holds any ``segment_chars`` characters in
+    a row of it (the whole item, if shorter) with at most ``edit_share`` edits
+    per character.  Case, punctuation and white space don't count.
     Items under ``least_chars`` characters, empty ones and NULLs are no
     evidence of a copy and match nothing; neither do empty or NULL texts.
     Rows that repeat a document each give their matches.
@@ -169,7 +188,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     matches = None
     for part in range(parts):
         rows = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
-        sent = spark.sparkContext.broadcast(cut_segments([tuple(r) for r in rows], segment_chars, edit_share, least_chars))
+        sent = spark.sparkContext.broadcast(index_passages([tuple(r) for r in rows], segment_chars, edit_share, least_chars))
 
         def run(batch, sent=sent):
             ids, items, edits = [], [], []
