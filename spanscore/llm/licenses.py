@@ -6,6 +6,9 @@ corpus hold them, rarest first.  A matching block must share a word with the
 first few words of the template (prefix filter), hold enough words (length
 filter), and have enough of them left after the first shared one (positional
 filter).  What passes is counted exactly, so every matching block is found.
+
+Notices are often wrapped over several lines, so each template is also looked
+for in the words of the whole text, in every window of twice its own length.
 """
 
 from __future__ import annotations
@@ -53,6 +56,8 @@ class LicenseIndex:
 
     templates: list[tuple[str, list[bytes], int]]
     order: dict[bytes, int]
+    #: Words of each template, repeated ones included.
+    lengths: list[int]
 
     def __post_init__(self) -> None:
         self.prefixes: dict[bytes, list[int]] = {}
@@ -75,6 +80,42 @@ class LicenseIndex:
                     found.append((label, shared / len(template)))
         return found
 
+    def wrapped(self, words: list[bytes]) -> list[tuple[int, str, float]]:
+        """``(number of the first word, label, contained share)`` of templates in a whole text.
+
+        Of windows that overlap, the first with the largest share counts.
+        """
+        places: dict[bytes, list[int]] = {}
+        for place, word in enumerate(words):
+            if word in self.order:
+                places.setdefault(word, []).append(place)
+        found = []
+        for (label, template, needed), length in zip(self.templates, self.lengths):
+            own = [w for w in template if w in places]
+            if len(own) < needed:
+                continue
+            held, inside, first = Counter(), 0, 0
+            hits = sorted((p, w) for w in own for p in places[w])
+            best: tuple[int, int, int] | None = None  # words shared, first and last place
+            for place, word in hits:
+                held[word] += 1
+                inside += held[word] == 1
+                while hits[first][0] <= place - 2 * length or held[hits[first][1]] > 1:
+                    held[hits[first][1]] -= 1
+                    inside -= held[hits[first][1]] == 0
+                    first += 1
+                if inside < needed:
+                    continue
+                start = hits[first][0]
+                if best and start > best[2]:
+                    found.append((best[1], label, best[0] / len(template)))
+                    best = None
+                if best is None or inside > best[0]:
+                    best = inside, start, place
+            if best:
+                found.append((best[1], label, best[0] / len(template)))
+        return sorted(found)
+
 
 def index_licenses(docs: DataFrame, text_col: str, templates: tuple[tuple[str, str], ...], threshold: float) -> LicenseIndex:
     """Order the templates' words by the number of blocks in ``docs`` that hold them."""
@@ -91,12 +132,13 @@ def index_licenses(docs: DataFrame, text_col: str, templates: tuple[tuple[str, s
     counts = map_rows(docs.select(text_col), count, "word binary, n bigint").groupBy("word").agg(F.sum("n"))
     held = {bytes(w): n for w, n in counts.collect()}  # at most one row for each template word
     order = {w: i for i, w in enumerate(sorted(wanted, key=lambda w: (held.get(w, 0), w)))}
-    made = []
+    made, lengths = [], []
     for label, text in templates:
         words = sorted(set(words_of(text)), key=order.__getitem__)
         if words:
             made.append((label, words, max(1, math.ceil(threshold * len(words) - 1e-9))))
-    return LicenseIndex(made, order)
+            lengths.append(len(words_of(text)))
+    return LicenseIndex(made, order, lengths)
 
 
 def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int, str]]:
@@ -115,16 +157,17 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[tuple[int
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     templates: tuple[tuple[str, str], ...] = TEMPLATES, threshold: float = 0.9) -> DataFrame:
-    """``(id, n_words, phrases, notices)`` for every row of ``docs``.
+    """``(id, n_words, phrases, notices, wrapped)`` for every row of ``docs``.
 
-    ``phrases`` holds ``(word, label)`` of each exact phrase and ``notices``
-    ``(word, label, contained)`` of each matching block, by the number of its
-    first word.  Empty and NULL texts have neither.
+    ``phrases`` holds ``(word, label)`` of each exact phrase, ``notices``
+    ``(word, label, contained)`` of each matching block and ``wrapped`` the
+    same of each notice found without regard to line breaks, by the number of
+    its first word.  Empty and NULL texts have none.
     """
     index = docs.sparkSession.sparkContext.broadcast(index_licenses(docs, text_col, templates, threshold))
 
     def run(batch):
-        out = {"id": batch.column(0), "n_words": [], "phrases": [], "notices": []}
+        out = {"id": batch.column(0), "n_words": [], "phrases": [], "notices": [], "wrapped": []}
         for text in batch.column(1):
             words = words_of(text := text.as_py())
             out["n_words"].append(len(words))
@@ -132,17 +175,20 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             near = not index.value.prefixes.keys().isdisjoint(words)
             out["notices"].append([{"word": at, "label": label, "contained": share} for at, block in (blocks(text) if near else ())
                                    for label, share in index.value.matches(block)])
+            out["wrapped"].append([{"word": at, "label": label, "contained": share}
+                                   for at, label, share in (index.value.wrapped(words) if near else ())])
         yield out
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return map_rows(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), run,
                     f"id {id_type}, n_words bigint, phrases array<struct<word:bigint,label:string>>, "
-                    "notices array<struct<word:bigint,label:string,contained:double>>")
+                    "notices array<struct<word:bigint,label:string,contained:double>>, "
+                    "wrapped array<struct<word:bigint,label:string,contained:double>>")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License labels of every document, by phrase and by template."""
-    found = license_notices(table(spark, folder, "documents"))
+    found = license_notices(table(spark, folder, "documents")).withColumn("notices", F.concat("notices", "wrapped"))
     base, more = F.col("phrases.label"), F.col("notices.label")
     best = F.coalesce(F.array_max("notices.contained"), F.lit(0.0))
     return found.select(
