@@ -3,8 +3,9 @@
 The model factors a token's probability into its class, given all tokens
 before it, and the token within its class.  Classes are the most frequent
 words, one each, and groups of words of like form.  A gated recurrent network
-predicts the classes; it is trained on a bounded sample by truncated
-backpropagation and reads every document from start to end.  Probabilities
+predicts the classes; it starts from a small sample, then learns from all
+training texts in the tasks, whose weights are averaged after each round, and
+reads every document from start to end.  Probabilities
 within a class, and the plain word-frequency score beside the model's, rest on
 the counts of all training tokens.
 
@@ -15,8 +16,10 @@ all tokens.  The other words of each document meet their counts in a join.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.llm.common import map_rows, saved, table, utf8
-from spanscore.llm.recurrent import ClassNetwork
+from spanscore.llm.recurrent import ClassNetwork, Steps
+from spanscore.session import ship_package
 
 #: Stands for the end of a text; no word holds a line break.
 END = b"\n"
 HEAD = 200_000
 TOP_WORDS, FORMS = 23, 40
 STRETCH = 256
+#: Stretches that a task learns from at once, and the size of its steps then.
+GROUP, RATE = 128, 0.005
+#: The training texts are dealt to this many rounds.
+ROUNDS = 2
 MEMO_WORDS = 500_000
 
 
@@ -104,6 +112,56 @@ def class_stretches(docs: DataFrame, text_col: str, classes: Classes, most: int,
     return np.array([np.frombuffer(r[0], dtype=np.uint8) for r in rows]).reshape(-1, STRETCH)
 
 
+def learn_from_all(network: ClassNetwork, docs: DataFrame, id_col: str, text_col: str, top: dict[int, int]) -> None:
+    """Train the network on every text, each read once.
+
+    In each round the tasks start from the same weights and learn from their
+    own texts; then the weights are averaged by the number of tokens read.
+    """
+    spark = docs.sparkSession
+    ship_package(spark)
+    for number in range(ROUNDS):
+        sent = spark.sparkContext.broadcast((network, top))
+
+        def learn(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            own, classes = copy.deepcopy(sent.value[0]), Classes(sent.value[1])
+            steps, waiting, size, read = Steps(own), [], 0, 0
+            for batch in batches:
+                for text in batch.column(0):
+                    words = tokens(text.as_py())
+                    waiting.append(np.fromiter(map(classes.__getitem__, words), dtype=np.uint8, count=len(words)))
+                    size, read = size + len(words), read + len(words)
+                    if size >= GROUP * STRETCH:
+                        joined = np.concatenate(waiting)
+                        whole = size - size % (GROUP * STRETCH)
+                        for group in joined[:whole].reshape(-1, GROUP, STRETCH):
+                            steps.read(group, RATE)
+                        waiting, size = [joined[whole:]], size - whole
+            if size:
+                rest = np.concatenate([*waiting, np.zeros(-size % STRETCH, np.uint8)]).reshape(-1, STRETCH)
+                steps.read(rest, RATE * math.sqrt(len(rest) / GROUP))  # few texts say less, so they move the weights less
+            if read:
+                yield summed([(np.concatenate([w.ravel() for w in own.weights]).astype(np.float64) * read, read)])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = [(np.frombuffer(w.as_py()), n.as_py()) for batch in batches for w, n in zip(*batch.columns)]
+            if rows:
+                yield summed(rows)
+
+        share = docs.filter(F.pmod(F.xxhash64(id_col), F.lit(ROUNDS)) == number).select(text_col)
+        schema = "weights binary, read bigint"
+        rows = share.mapInArrow(learn, schema).repartition(16).mapInArrow(add, schema).collect()
+        if rows:
+            mean, at = sum(np.frombuffer(r["weights"]) for r in rows) / sum(r["read"] for r in rows), 0
+            for w in network.weights:
+                w[...] = mean[at:at + w.size].reshape(w.shape)
+                at += w.size
+
+
+def summed(rows: list[tuple[np.ndarray, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"weights": [sum(w for w, _ in rows).tobytes()], "read": [sum(n for _, n in rows)]})
+
+
 def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           sample_stretches: int = 1024, units: int = 16) -> DataFrame:
     """Scores of ``docs`` under a model of the ``training`` texts.
@@ -112,8 +170,9 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
     ``train_tokens``, ``base_score`` (add-one word frequencies) and ``score``
     (the model), both log10 probabilities of the whole text, its end included.
     NULL and empty texts are one end.  An empty training table leaves every
-    token unknown.  Words are told apart by 64-bit hashes.  The network learns
-    from at most ``sample_stretches`` stretches of 256 tokens.
+    token unknown.  Words are told apart by 64-bit hashes.  The network starts
+    from at most ``sample_stretches`` stretches of 256 tokens and then learns
+    from all training texts.
     """
     counts = saved(token_counts(training, text_col))
     total, known = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -134,6 +193,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
     sample = class_stretches(training, text_col, Classes(top), sample_stretches, [F.xxhash64(id_col), id_col])
     if len(sample):
         network.learn(sample)
+        learn_from_all(network, training, id_col, text_col, top)
     spark = docs.sparkSession
     sent = spark.sparkContext.broadcast((
         network, top, np.array([r["key"] for r in head], dtype=np.int64), np.array([r["n"] for r in head], dtype=np.int64),

@@ -76,21 +76,14 @@ class ClassNetwork:
 
     def learn(self, stretches: np.ndarray, passes: int = 4, rows: int = 64, rate: float = 0.01, seed: int = 42) -> None:
         """Truncated backpropagation through time over equally long stretches (Adam steps)."""
-        weights = (self.inputs, self.hidden, self.output, self.bias)
-        means, squares, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-        draw = np.random.default_rng(seed)
+        steps, draw = Steps(self), np.random.default_rng(seed)
         for _ in range(passes):
             for group in np.array_split(draw.permutation(len(stretches)), max(1, len(stretches) // rows)):
-                state = np.zeros((len(group), self.hidden.shape[0]), dtype=np.float32)
-                texts = np.hstack([np.zeros((len(group), 1), np.uint8), stretches[group]])
-                for at in range(0, texts.shape[1] - 1, WINDOW):
-                    part = texts[:, at:at + WINDOW + 1]
-                    state, slopes = self._slopes(state, part[:, :-1], part[:, 1:])
-                    step += 1
-                    for w, g, m, s in zip(weights, slopes, means, squares):
-                        m += 0.1 * (g - m)
-                        s += 0.01 * (g * g - s)
-                        w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
+                steps.read(stretches[group], rate)
+
+    @property
+    def weights(self) -> tuple[np.ndarray, ...]:
+        return self.inputs, self.hidden, self.output, self.bias
 
     def _slopes(self, state: np.ndarray, before: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         units, kept = state.shape[1], []
@@ -100,17 +93,40 @@ class ClassNetwork:
         for t in range(steps):
             wrong[t, rows, target[:, t]] -= 1
         wrong /= target.size
-        slopes = [np.zeros_like(self.inputs), np.zeros_like(self.hidden),
-                  np.einsum("tbh,tbc->hc", states, wrong), wrong.sum(axis=(0, 1))]
-        back = np.zeros_like(state)
+        slope_hidden, back = np.zeros_like(self.hidden), np.zeros_like(state)
+        missed, gates = wrong @ self.output.T, np.empty((steps, len(state), 3 * units), dtype=np.float32)
         for t in reversed(range(steps)):
             old, update, reset, fresh, carried = kept[t]
-            back = back + wrong[t] @ self.output.T
+            back = back + missed[t]
             d_fresh = back * (1 - update) * (1 - fresh * fresh)
             d_update = back * (old - fresh) * update * (1 - update)
             d_reset = d_fresh * carried * reset * (1 - reset)
-            np.add.at(slopes[0], before[:, t], np.hstack([d_update, d_reset, d_fresh]))
+            gates[t] = np.hstack([d_update, d_reset, d_fresh])
             d_carried = np.hstack([d_update, d_reset, d_fresh * reset])
-            slopes[1] += old.T @ d_carried
+            slope_hidden += old.T @ d_carried
             back = back * update + d_carried @ self.hidden.T
+        given = np.equal.outer(np.arange(len(self.inputs)), before.T.ravel()).astype(np.float32)
+        wrong = wrong.reshape(-1, wrong.shape[-1])
+        slopes = [given @ gates.reshape(-1, 3 * units), slope_hidden, states.reshape(-1, units).T @ wrong, wrong.sum(axis=0)]
         return states[-1], [s.clip(-1, 1) for s in slopes]
+
+
+class Steps:
+    """Adam steps on a network's weights, which change in place."""
+
+    def __init__(self, network: ClassNetwork) -> None:
+        self.network, self.taken = network, 0
+        self.means, self.squares = ([np.zeros_like(w) for w in network.weights] for _ in range(2))
+
+    def read(self, stretches: np.ndarray, rate: float) -> None:
+        """Learn from equally long stretches, one step for each window of them."""
+        state = np.zeros((len(stretches), self.network.hidden.shape[0]), dtype=np.float32)
+        texts = np.hstack([np.zeros((len(stretches), 1), stretches.dtype), stretches])
+        for at in range(0, texts.shape[1] - 1, WINDOW):
+            part = texts[:, at:at + WINDOW + 1]
+            state, slopes = self.network._slopes(state, part[:, :-1], part[:, 1:])
+            self.taken += 1
+            for w, g, m, s in zip(self.network.weights, slopes, self.means, self.squares):
+                m += 0.1 * (g - m)
+                s += 0.01 * (g * g - s)
+                w -= rate * (m / (1 - 0.9 ** self.taken)) / (np.sqrt(s / (1 - 0.99 ** self.taken)) + 1e-6)
