@@ -45,14 +45,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def map_rows(df: DataFrame, function: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, function: Callable[[dict], Iterator[dict]], schema: str | StructType) -> DataFrame:
     """Apply ``function`` to Arrow batches given as ``{column: list}``.
 
     The function yields dictionaries of equally long columns in the order of
     ``schema``.
     """
     ship_package(df.sparkSession)
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    arrow = to_arrow_schema(schema if isinstance(schema, StructType) else StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
