@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from spanscore.llm.common import let
 
 #: Letters of scripts without spaces count one by one, other letters and digits in runs.
-WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]]+"
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+MARKS = r"\x00-\x2F\x3A-\x60\x7B-\xBF\u2000-\u206F\u3000-\u303F"
+WORD = f"[^{MARKS}{UNSPACED}]+|[{UNSPACED}]"
 PRINTS = "array<struct<hash:bigint,position:int>>"
+#: Places in a text take this many bits of a sort key; no string has more words.
+PLACE_BITS = 29
+LAST_PLACE = (1 << PLACE_BITS) - 1
 
 
 def winnowed(text: Column, gram: int = 3, window: int = 8) -> Column:
@@ -27,24 +32,30 @@ def winnowed(text: Column, gram: int = 3, window: int = 8) -> Column:
     everything but letters and digits play no part.  A text with fewer than
     ``gram`` words is one run; one with fewer than ``window`` runs is one
     window.  NULL texts and texts without words have an empty fingerprint.
+    Hashes compare by their first 35 bits.
     """
     def runs(hashes: Column) -> Column:
-        """All runs of words, each as (hash, place from the end), so that the least is also the rightmost."""
-        starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - gram + 1, F.lit(1)))
-        return F.transform(starts, lambda _, i: F.struct(F.xxhash64(F.slice(hashes, i + 1, gram)).alias("hash"), (-i).alias("back")))
+        rolled = F.transform(hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + n) for n in range(1, gram)]))
+        return F.slice(rolled, 1, F.greatest(F.size(hashes) - gram + 1, F.lit(1)))
 
     def least(found: Column) -> Column:
-        starts = F.slice(found, 1, F.greatest(F.size(found) - window + 1, F.lit(1)))
-        return F.transform(starts, lambda _, i: F.array_min(F.slice(found, i + 1, window)))
+        """The least sort key of each window: a hash's first bits, then the places from right to left."""
+        def wider(keys: Column, step: int) -> Column:
+            return let(keys, lambda k: F.transform(k, lambda x, i: F.least(x, F.get(k, i + step))))
 
-    def once(kept: Column) -> Column:
-        """Windows move right and so do their minima: equal ones are neighbours."""
-        new = F.filter(kept, lambda k, i: (i == 0) | (k["back"] != F.get(kept, i - 1)["back"]))
-        return F.transform(new, lambda k: F.struct(k["hash"].alias("hash"), (-k["back"]).alias("position")))
+        kept = F.transform(found, lambda h, i: F.shiftleft(F.shiftright(h, PLACE_BITS), PLACE_BITS) + (LAST_PLACE - i))
+        width = 1
+        while width < window:
+            step = min(width, window - width)
+            kept, width = wider(kept, step), width + step
+        return F.array_distinct(F.slice(kept, 1, F.greatest(F.size(found) - window + 1, F.lit(1))))
+
+    def chosen(found: Column) -> Column:
+        places = F.transform(least(found), lambda k: (LAST_PLACE - k.bitwiseAND(LAST_PLACE)).cast("int"))
+        return F.transform(places, lambda p: F.struct(F.get(found, p).alias("hash"), p.alias("position")))
 
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
-    found = let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.when(
-        F.size(hashes) > 0, let(let(runs(hashes), least), once)))
+    found = let(F.transform(words, lambda w: F.xxhash64(w)), lambda hashes: F.when(F.size(hashes) > 0, let(runs(hashes), chosen)))
     return F.coalesce(found, F.array().cast(PRINTS))
 
 
