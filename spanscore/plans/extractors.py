@@ -15,7 +15,9 @@ from spanscore.functions.common import empty_strings
 from spanscore.functions.entities import distinct_lower_words, entity_set, span_texts, to_json_list
 from spanscore.operators import evaluation as ev
 from spanscore.operators import lexicon as lx
+from spanscore.operators import phrases as ph
 from spanscore.operators import runs as rn
+from spanscore.operators import tagger as tg
 from spanscore.plans.common import test_records
 from spanscore.plans.records import chat_to_examples
 from spanscore.session import shared_dir
@@ -36,6 +38,48 @@ def extractor_apply_lexicon(spark: SparkSession, root: str, threshold=Decimal("0
     return lx.apply_lexicon(test_records(spark, root), lexicon)
 
 
+def phrase_lexicon_extract(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Find names of one or more words in the test sentences, with a lexicon of whole names.
+
+    The lexicon holds the names of the train split that are mostly labelled
+    where they occur; it is saved as a table.  Each test record answers with
+    its names in text order, the longest where several start; a NULL sentence
+    has none.
+    """
+    ws = ws or Workspace(spark)
+    lexicon = ws.overwrite(ph.fit_phrases(read_table(spark, root, "annotated_records")), "phrase_lexicon")
+    test = test_records(spark, root)
+    names = F.transform("found", lambda f: f["phrase"])
+    return (test.select("record_id").join(ph.longest_phrases(test, lexicon), "record_id", "left")
+            .select("record_id", F.coalesce(names, empty_strings()).alias("entities")))
+
+
+def paragraph_entity_mentions(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Mark the known names in all paragraphs, as a draft for annotators."""
+    ws = ws or Workspace(spark)
+    records = read_table(spark, root, "annotated_records")
+    lexicon = ws.overwrite(ph.fit_phrases(records), "phrase_lexicon")
+    return ph.mentions(records.where(F.col("paragraph").isNotNull()), lexicon, "paragraph")
+
+
+def phrase_tagger_extract(spark: SparkSession, root: str, experiment: str = "phrase-tagger",
+                          ws: Workspace | None = None) -> DataFrame:
+    """Fit the sequence tagger on the train split and extract the names of every test sentence.
+
+    The fitted tagger and the extracted names are saved as tables; precision
+    and recall on the test split are logged as a run.
+    """
+    ws = ws or Workspace(spark)
+    records, test = read_table(spark, root, "annotated_records"), test_records(spark, root)
+    model = ws.overwrite(tg.fit_tagger(records), "phrase_tagger")
+    found = ws.overwrite(tg.tag(test, model), "phrase_tagger_entities")
+    sets = ev.gold_sets(test).join(found, "record_id").select("gold_set", entity_set("entities").alias("pred_set"))
+    params = F.create_map(F.lit("model"), F.lit("phrase-tagger"))
+    rn.log_runs(ws, ev.macro_scores(ev.row_scores(sets)).select(
+        F.lit(experiment).alias("experiment"), F.lit("phrase-tagger").alias("run_name"), params.alias("params"), "precision", "recall"))
+    return found
+
+
 def entity_combinations(spark: SparkSession, root: str, threshold=Decimal("0.5")) -> DataFrame:
     """Entities that the fitted lexicon finds together in the records' paragraphs."""
     records = read_table(spark, root, "annotated_records")
