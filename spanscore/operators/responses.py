@@ -78,6 +78,14 @@ def token_usage_by_run(responses: DataFrame) -> DataFrame:
     )
 
 
+def usage_by_run(responses: DataFrame) -> DataFrame:
+    """Per run: summed latency and number of successful timed calls, and all tokens."""
+    calls = distinct_calls(responses, "run_id", "status", "latency_ms", "input_tokens", "output_tokens")
+    latency = F.when(F.col("status") == "ok", F.col("latency_ms"))
+    tokens = F.coalesce("input_tokens", F.lit(0)).cast("bigint") + F.coalesce("output_tokens", F.lit(0))
+    return calls.groupBy("run_id").agg(F.sum(latency).alias("latency"), F.count(latency).alias("n_timed"), F.sum(tokens).alias("tokens"))
+
+
 def hourly_throughput(responses: DataFrame) -> DataFrame:
     """Calls, successful calls and generated tokens per endpoint and UTC request hour."""
     calls = distinct_calls(responses, "endpoint", "requested_at", "status", "output_tokens")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.operators import evaluation as ev
+from spanscore.operators import near_misses as nm
+from spanscore.operators import records as rec
 from spanscore.operators import responses as rs
+from spanscore.operators import run_comparison as rc
 from spanscore.plans.common import default_run_pair, live_inference_runs, scored, sets
 from spanscore.sources.tables import read_table
 
@@ -126,15 +129,43 @@ def model_quality_speed_cost(spark: SparkSession, root: str) -> DataFrame:
     Scores and calls are summed per run before they meet the runs.
     """
     runs = live_inference_runs(read_table(spark, root, "tracker_runs")).select("run_id", "model_name")
-    calls = rs.distinct_calls(read_table(spark, root, "model_responses"),
-                              "run_id", "status", "latency_ms", "input_tokens", "output_tokens")
-    latency = F.when(F.col("status") == "ok", F.col("latency_ms"))
-    tokens = F.coalesce("input_tokens", F.lit(0)).cast("bigint") + F.coalesce("output_tokens", F.lit(0))
-    usage = calls.groupBy("run_id").agg(F.sum(latency).alias("latency"), F.count(latency).alias("n_timed"),
-                                        F.sum(tokens).alias("tokens"))
+    usage = rs.usage_by_run(read_table(spark, root, "model_responses"))
     n_rows, total = F.coalesce(F.sum("n_rows"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))
     return (runs.join(ev.run_sums(scored(spark, root)), "run_id", "left").join(usage, "run_id", "left")
             .groupBy("model_name")
             .agg(F.count(F.lit(1)).alias("n_runs"), n_rows.alias("n_rows"), ev.pooled("precision"), ev.pooled("recall"),
                  F.try_divide(F.sum("latency"), F.sum("n_timed")).alias("mean_latency_ms"),
                  total.alias("total_tokens"), F.try_divide(total, n_rows).alias("tokens_per_row")))
+
+
+def undominated_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Live runs that no other beats on precision, recall, latency and tokens at once."""
+    runs = live_inference_runs(read_table(spark, root, "tracker_runs")).select("run_id")
+    usage = rs.usage_by_run(read_table(spark, root, "model_responses")).where(F.col("n_timed") > 0)
+    rows = (runs.join(ev.macro_scores(scored(spark, root), "run_id"), "run_id").join(usage, "run_id")
+            .select("run_id", "precision", "recall", (F.col("latency") / F.col("n_timed")).alias("mean_latency_ms"),
+                    (F.col("tokens") / F.col("n_rows")).alias("tokens_per_row")))
+    return rc.undominated(rows, ["precision", "recall"], ["mean_latency_ms", "tokens_per_row"])
+
+
+def gain_over_baseline_by_file(spark: SparkSession, root: str, baseline: int | None = None) -> DataFrame:
+    """How far every live run beats the baseline run, with limits that allow for files of similar records."""
+    runs = live_inference_runs(read_table(spark, root, "tracker_runs")).select("run_id")
+    rows = scored(spark, root, "source_file", ev.IN_RECORDS).where(F.col(ev.IN_RECORDS)).join(runs, "run_id")
+    return rc.gains_by_file(rows, default_run_pair(spark, root)[0] if baseline is None else baseline)
+
+
+def run_reliability_without_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated precision and recall of every live run from how far the runs agree, without gold labels."""
+    runs = live_inference_runs(read_table(spark, root, "tracker_runs")).select("run_id")
+    return rc.reliability(sets(spark, root).select("run_id", "record_id", "pred_set").join(runs, "run_id"))
+
+
+def near_miss_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every run's scores when near misses, such as one wrong letter, count as found."""
+    return nm.near_miss_scores(sets(spark, root))
+
+
+def misspelled_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted items that become a known entity by a single edit, with the entity they mean."""
+    return nm.misspellings(sets(spark, root), rec.entity_vocabulary(read_table(spark, root, "annotated_records")))
