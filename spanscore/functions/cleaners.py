@@ -44,8 +44,8 @@ TRAILING_COMMA = r",\s*\]\s*\z"
 # Shortest bracketed text on one line; (?d) makes '.' stop only at '\n'.
 FIRST_BRACKETED = r"(?d)\[.*?\]"
 
-# A string, or a run of characters that can be a number, true, false or null.
-JSON_SCALAR = r"\"(?:[^\"\\]|\\.)*+\"|[^\s,\[\]\"{}:]+"
+# A number outside strings (group 2) with all that stands before it and after the number before.
+NEXT_NUMBER = r"\G((?:[^\"\-0-9]|\"(?:[^\"\\]|\\.)*+\")*+)(-?[0-9][-+.0-9eE]*)"
 
 CLEANERS = ("strict_list", "loose_list", "literal_list", "embedded_json")
 
@@ -127,10 +127,9 @@ def embedded_json(response) -> Column:
     response = as_col(response)
     candidate = F.regexp_extract(response, FIRST_BRACKETED, 0)
     parsed = F.from_json(candidate, "array<string>", _JSON_OPTIONS)
-    written = F.regexp_extract_all(candidate, F.lit(JSON_SCALAR), F.lit(0))
-    # The parser rewrites numbers; where all items are scalars, each is kept as written.
-    items = F.when(F.size(written) == F.size(parsed), F.zip_with(
-        parsed, written, lambda item, text: F.when(text.rlike("^[-0-9]"), text).otherwise(item))).otherwise(parsed)
+    # The parser rewrites numbers; read as strings, they stay as written.  Objects keep their numbers.
+    quoted = F.from_json(F.regexp_replace(candidate, NEXT_NUMBER, '$1"$2"'), "array<string>", _JSON_OPTIONS)
+    items = F.zip_with(parsed, quoted, lambda item, text: F.when(text.startswith("{"), item).otherwise(text))
     return F.when((candidate == "") | parsed.isNull(), empty_strings()).otherwise(items)
 
 

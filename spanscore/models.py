@@ -68,3 +68,24 @@ class RuleListModelFactory:
 
     def __call__(self) -> RuleListModel:
         return RuleListModel(self.instruction)
+
+
+class FailsAtFirst:
+    """Factory of a model that fails some prompts in the first passes, for dry runs of a resend loop.
+
+    The first line of a prompt says in how many passes it fails; the rest
+    goes to the model of ``factory``.
+    """
+
+    def __init__(self, factory: ModelFactory, number: int):
+        self.factory, self.number = factory, number
+
+    def __call__(self) -> Model:
+        model = self.factory()
+
+        def call(prompts: Sequence[str]) -> list:
+            parts = [p.split("\n", 1) for p in prompts]
+            if any(int(passes) >= self.number for passes, _ in parts):
+                raise RuntimeError("the model does not answer")
+            return model([text for _, text in parts])
+        return call

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import Accumulator
+from pyspark import Accumulator, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,3 +147,53 @@ def infer_in_parts(ws: Workspace, prompts: DataFrame, table: str, model_factory:
         answered = batch_infer(plan.where(F.col("part") == number), model_factory, prompt_col, output_col, calls)
         ws.append(answered.select(*key, output_col, "part"), table, partition_by=["part"])
     return ws.read(table)
+
+
+def infer_by_budget(ws: Workspace, prompts: DataFrame, table: str, model_factory: ModelFactory, key: str, budget: int,
+                    prompt_col: str = "prompt", calls_per_task: int = 20) -> DataFrame:
+    """Answer ``prompts`` in calls that are filled up to ``budget`` tokens, and save the answers.
+
+    A prompt counts one token for every four characters.  Each task takes
+    about ``calls_per_task`` calls' worth of prompts and fills one call after
+    the other, so only its last call is far from full.  A prompt over the
+    budget is sent alone.  Returns ``key``, ``n_tokens``, ``response`` and
+    ``call``; rows with a NULL prompt have NULL in all three.
+    """
+    tokens = F.ceil(F.length(prompt_col) / 4).cast("bigint")
+    total = prompts.agg(F.coalesce(F.sum(tokens), F.lit(0))).first()[0]
+    tasks = max(1, total // (budget * calls_per_task))
+    ship_package(ws.spark)
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, waiting, size = None, [], 0
+        number = TaskContext.get().partitionId() << 32
+
+        def sent(rows: list[tuple]) -> pd.DataFrame:
+            nonlocal model, number
+            model = model or model_factory()
+            answers = list(model([row[2] for row in rows]))
+            if len(answers) != len(rows):
+                raise ValueError(f"model returned {len(answers)} answers for {len(rows)} prompts")
+            number += 1
+            return pd.DataFrame([(row[0], row[1], a, number) for row, a in zip(rows, answers)], columns=columns)
+
+        for batch in batches:
+            for row in batch.itertuples(index=False, name=None):
+                if row[1] > budget:
+                    yield sent([row])
+                    continue
+                if waiting and size + row[1] > budget:
+                    yield sent(waiting)
+                    waiting, size = [], 0
+                waiting.append(row)
+                size += row[1]
+        if waiting:
+            yield sent(waiting)
+
+    columns = [key, "n_tokens", "response", "call"]
+    schema = f"{key} {prompts.schema[key].dataType.simpleString()}, n_tokens bigint, response string, call bigint"
+    rows = prompts.select(key, tokens.alias("n_tokens"), F.col(prompt_col))
+    answered = rows.where(F.col(prompt_col).isNotNull()).repartition(tasks, key).mapInPandas(answer, schema)
+    silent = rows.where(F.col(prompt_col).isNull()).select(key, "n_tokens", F.lit(None).cast("string").alias("response"),
+                                                           F.lit(None).cast("bigint").alias("call"))
+    return ws.overwrite(answered.unionByName(silent), table)

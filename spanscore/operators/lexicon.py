@@ -26,14 +26,14 @@ from spanscore.session import shared_dir
 THRESHOLDS = tuple(Decimal(k) / 10 for k in range(1, 10))
 
 
-def word_stats(records: DataFrame, split: str = "train") -> DataFrame:
-    """``token, n_examples, n_gold`` over records of ``split`` with a sentence."""
+def word_stats(records: DataFrame, split: str = "train", by: tuple[str, ...] = ()) -> DataFrame:
+    """``token, n_examples, n_gold`` over records of ``split`` with a sentence, for each value of the columns ``by``."""
     rows = records.where((F.col("split") == split) & F.col("sentence").isNotNull())
     gold = F.transform(F.filter(span_texts("spans"), lambda t: t.isNotNull()), lambda t: ascii_lower(t))
-    per_record = rows.select(distinct_lower_words("sentence").alias("words"),
+    per_record = rows.select(*by, distinct_lower_words("sentence").alias("words"),
                              F.coalesce(gold, empty_strings()).alias("gold"))
-    words = per_record.select(F.explode("words").alias("token"), "gold")
-    return (words.groupBy("token")
+    words = per_record.select(*by, F.explode("words").alias("token"), "gold")
+    return (words.groupBy(*by, "token")
             .agg(F.count(F.lit(1)).alias("n_examples"),
                  F.count(F.when(F.array_contains("gold", F.col("token")), 1)).alias("n_gold")))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spanscore.functions.common import safe_ratio
 from spanscore.functions.entities import span_texts
 from spanscore.functions.text import normalized_sentence
+from spanscore.session import shared_dir
 
 SPLITS = ("train", "test")
 
@@ -146,3 +147,32 @@ def label_coverage(records: DataFrame) -> DataFrame:
             .agg(F.sum("n_spans").cast("bigint").alias("n_spans"),
                  F.sum("n_found").cast("bigint").alias("n_found"))
             .withColumn("found_share", safe_ratio("n_found", "n_spans")))
+
+
+def cover(holdings: DataFrame) -> DataFrame:
+    """``position, record_id, n_new``: records that together hold every entity, the most useful first.
+
+    ``holdings`` has ``record_id`` and ``entities``, an array without repeats.
+    The result is that of choosing one record after another, each time the one
+    with the most entities not held yet, ties going to the smallest id.  A
+    record that comes before all others that share an open entity with it will
+    be chosen whatever happens elsewhere, so all such records are taken at
+    once, and a few passes do instead of one for each record.  Records with
+    equal entities count once.  The chosen records, at most one for each
+    entity, are numbered in one task.
+    """
+    shared_dir(holdings.sparkSession)
+    first = holdings.groupBy(F.array_sort("entities").alias("entities")).agg(F.min("record_id").alias("record_id"))
+    left = first.select("record_id", F.explode("entities").alias("entity")).checkpoint(eager=True)
+    chosen = left.select("record_id", F.lit(0).cast("bigint").alias("n_new")).limit(0)
+    while not left.isEmpty():
+        size = left.groupBy("record_id").agg(F.count(F.lit(1)).alias("n_new"))
+        ranked = left.join(size, "record_id")
+        best = ranked.groupBy("entity").agg(F.max(F.struct("n_new", (-F.col("record_id")).alias("back"))).alias("b"))
+        ahead = (best.groupBy((-F.col("b.back")).alias("record_id"), F.col("b.n_new").alias("n_new"))
+                 .agg(F.count(F.lit(1)).alias("n_first")).where(F.col("n_first") == F.col("n_new"))
+                 .select("record_id", "n_new").checkpoint(eager=True))
+        held = left.join(ahead, "record_id").select("entity")
+        left = left.join(held, "entity", "left_anti").checkpoint(eager=True)
+        chosen = chosen.unionByName(ahead)
+    return chosen.select(F.row_number().over(Window.orderBy(F.desc("n_new"), "record_id")).cast("bigint").alias("position"), "record_id", "n_new")

@@ -263,3 +263,48 @@ def extractor_fit_logistic(spark: SparkSession, root: str, num_features: int = 1
     rows = ev.gold_sets(test).join(lx.apply_lexicon(test, entities), "record_id")
     scored = ev.row_scores(rows.withColumn("pred_set", entity_set(C.literal_list("response"))))
     return scored.select("record_id", "response", "precision", "recall")
+
+
+def vendor_batch_gain(spark: SparkSession, root: str, threshold=Decimal("0.5")) -> DataFrame:
+    """Precision and recall of the lexicon with each bought batch of examples added to the train split alone.
+
+    A batch changes the lexicon only in its own words, and the scores only of
+    test records that hold one of the changed words, so just these are worked
+    out anew instead of one lexicon and one evaluation for each batch.
+    """
+    shared_dir(spark)
+    chats = read_table(spark, root, "chat_examples")
+    batches = chats.select("example_id", "vendor_batch").distinct()
+    examples = chat_to_examples(spark, root).where(F.col("split") == "train").join(batches, "example_id").select(
+        "vendor_batch", "split", "sentence", F.transform("entities", lambda e: F.struct(e.alias("text"))).alias("spans"))
+    base = lx.word_stats(read_table(spark, root, "annotated_records")).checkpoint(eager=True)
+    added = lx.word_stats(examples, by=("vendor_batch",)).join(
+        base.select("token", F.col("n_examples").alias("old_examples"), F.col("n_gold").alias("old_gold")), "token", "left").fillna(0)
+    was = lx.keeps(threshold, "old_gold", "old_examples")
+    now = lx.keeps(threshold, "all_gold", "all_examples")
+    changed = (added.withColumns({"all_gold": F.col("n_gold") + F.col("old_gold"), "all_examples": F.col("n_examples") + F.col("old_examples")})
+               .where(was != now).select("vendor_batch", "token", now.alias("joins")))
+
+    test = test_records(spark, root)
+    words = F.coalesce(F.transform("hits", lambda h: h["token"]), empty_strings())
+    before = ev.row_scores(ev.gold_sets(test).join(lx.lexicon_hits(test, base.where(lx.keeps(threshold))), "record_id", "left")
+                           .select("record_id", "gold_set", words.alias("pred_set"))).checkpoint(eager=True)
+    touched = (test.select("record_id", F.explode(distinct_lower_words("sentence")).alias("token")).join(changed, "token")
+               .groupBy("vendor_batch", "record_id")
+               .agg(F.collect_list(F.when(F.col("joins"), F.col("token"))).alias("more"),
+                    F.collect_list(F.when(~F.col("joins"), F.col("token"))).alias("less")))
+    after = ev.row_scores(touched.join(before.select("record_id", "gold_set", "pred_set", F.col("precision").alias("old_precision"),
+                                                     F.col("recall").alias("old_recall")), "record_id")
+                          .withColumn("pred_set", F.concat(F.array_except("pred_set", "less"), "more")))
+    change = after.groupBy("vendor_batch").agg(*[F.sum(F.col(m) - F.col(f"old_{m}")).alias(m) for m in ("precision", "recall")])
+    total = before.agg(F.count(F.lit(1)).alias("n"), F.avg("precision").alias("base_precision"), F.avg("recall").alias("base_recall"))
+    n, base_precision, base_recall = total.first()
+    counts = examples.groupBy("vendor_batch").agg(F.count(F.lit(1)).alias("n_examples"))
+    rows = batches.select("vendor_batch").distinct().join(counts, "vendor_batch", "left").join(change, "vendor_batch", "left")
+
+    def score(name, start):
+        return (F.lit(start) + F.coalesce(name, F.lit(0.0)) / F.lit(n)).alias(name)
+
+    return rows.select("vendor_batch", F.coalesce("n_examples", F.lit(0)).cast("bigint").alias("n_examples"),
+                       score("precision", base_precision), score("recall", base_recall),
+                       F.lit(base_precision).alias("base_precision"), F.lit(base_recall).alias("base_recall"))

@@ -8,13 +8,15 @@ model factory to evaluate a real model the same way.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.functions import cleaners as C
 from spanscore.functions.entities import entity_set, span_texts
 from spanscore.functions.text import prompt
-from spanscore.models import ModelFactory, RuleListModelFactory
+from spanscore.models import FailsAtFirst, ModelFactory, RuleListModelFactory
 from spanscore.operators import evaluation as ev
 from spanscore.operators import inference as inf
 from spanscore.operators import lexicon as lx
@@ -190,7 +192,8 @@ def response_merge_upsert(spark: SparkSession, root: str, cutoff=DEFAULT_CUTOFF,
 
 
 def retry_until_complete(ws: Workspace, state: DataFrame, prompts: DataFrame, model_factory: ModelFactory,
-                         max_passes: int = 3, table: str = "retry_state") -> DataFrame:
+                         max_passes: int = 3, table: str = "retry_state",
+                         in_pass: Callable[[ModelFactory, int], ModelFactory] | None = None) -> DataFrame:
     """Resend unusable calls in passes until every prompt has a usable answer or passes run out.
 
     ``state`` holds the latest call per key (key columns, attempt, status,
@@ -201,7 +204,8 @@ def retry_until_complete(ws: Workspace, state: DataFrame, prompts: DataFrame, mo
     stamps them with the next attempt and the pass number, appends the
     usable answers to ``done`` and keeps the rest pending, so a pass reads
     and writes only what is still pending.  A model error fails the pass's
-    rows, which the next pass retries.  Returns done and still-pending rows.
+    rows, which the next pass retries.  ``in_pass`` can change the model for
+    each pass, given its number.  Returns done and still-pending rows.
     """
     key = [c for c in prompts.columns if c != "prompt"]
     start = (prompts.join(state, key, "left")
@@ -216,7 +220,8 @@ def retry_until_complete(ws: Workspace, state: DataFrame, prompts: DataFrame, mo
     for n in range(1, max_passes + 1):
         if current.isEmpty():
             break
-        answered = inf.batch_infer(current.select(*key, "prompt", "attempt"), _guarded(model_factory))
+        factory = in_pass(model_factory, n) if in_pass else model_factory
+        answered = inf.batch_infer(current.select(*key, "prompt", "attempt"), _guarded(factory))
         redo = (answered.select(*key, "prompt", (F.col("attempt") + 1).alias("attempt"),
                                 F.when(F.col("response").isNotNull(), "ok").otherwise("empty").alias("status"),
                                 "response", F.lit(n).alias("pass"))
@@ -264,3 +269,40 @@ def inference_retry_until_complete(spark: SparkSession, root: str, run_id: int |
     prompts = _test_prompts(spark, root, instruction).select(F.lit(run_id).cast("bigint").alias("run_id"),
                                                             "record_id", "prompt")
     return retry_until_complete(ws, state, prompts, factory, max_passes)
+
+
+def retry_pass_summary(spark: SparkSession, root: str, prompt_id: int = DEFAULT_PROMPT_ID, max_passes: int = 3,
+                       ws: Workspace | None = None) -> DataFrame:
+    """Per run, how many failed or empty prompts each resend pass answers and how many stay unusable.
+
+    A dry run of the resend loop over all runs at once, with a model that
+    fails every prompt in up to four passes.  Prompts whose record is gone or
+    has no sentence can't be sent and stay pending.
+    """
+    ws = ws or Workspace(spark)
+    instruction = prompt_text(spark, root, prompt_id)
+    queue = rs.retry_queue(read_table(spark, root, "model_responses")).select("run_id", "record_id")
+    sentences = read_table(spark, root, "annotated_records").select("record_id", "sentence")
+    failing = F.pmod(F.col("run_id") + F.col("record_id"), F.lit(5)).cast("string")
+    prompts = queue.join(sentences, "record_id", "left").select(
+        "run_id", "record_id", F.concat(failing, F.lit("\n"), prompt(instruction, "sentence")).alias("prompt"))
+    state = queue.select("run_id", "record_id", F.lit(0).alias("attempt"), F.lit(None).cast("string").alias("status"),
+                         F.lit(None).cast("string").alias("response"))
+    rows = retry_until_complete(ws, state, prompts, RuleListModelFactory(instruction), max_passes, "retry_summary", FailsAtFirst)
+    # An unanswered row was sent in every pass, or never if it has no status.
+    answered = F.when(F.col("response").isNotNull(), F.col("pass"))
+    passes = rows.select("run_id", F.col("status").isNotNull().alias("sendable"), answered.alias("answered"),
+                         F.explode(F.sequence(F.lit(1), F.lit(max_passes))).alias("pass"))
+    late = F.col("answered").isNull() | (F.col("answered") >= F.col("pass"))
+    return passes.groupBy("run_id", "pass").agg(
+        F.count(F.when(F.col("sendable") & late, 1)).alias("n_sent"), F.count(F.when(F.col("answered") == F.col("pass"), 1)).alias("n_answered"),
+        F.count(F.when(F.col("answered").isNull() | (F.col("answered") > F.col("pass")), 1)).alias("n_pending"))
+
+
+def token_budget_infer(spark: SparkSession, root: str, prompt_id: int = DEFAULT_PROMPT_ID, budget: int = 22_000,
+                       model_factory: ModelFactory | None = None, ws: Workspace | None = None) -> DataFrame:
+    """Answer the test prompts in few model calls, each filled up to a token budget."""
+    ws = ws or Workspace(spark)
+    instruction = prompt_text(spark, root, prompt_id)
+    factory = model_factory or RuleListModelFactory(instruction)
+    return inf.infer_by_budget(ws, _test_prompts(spark, root, instruction), "budget_responses", factory, "record_id", budget)

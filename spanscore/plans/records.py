@@ -72,6 +72,19 @@ def chat_dataset_build(spark: SparkSession, root: str, prompt_id: int = DEFAULT_
             .unionByName(ws.read("chat_eval").select(F.lit("eval").alias("split"), "messages")))
 
 
+def chat_cover_dataset(spark: SparkSession, root: str, prompt_id: int = DEFAULT_PROMPT_ID,
+                       ws: Workspace | None = None) -> DataFrame:
+    """Save a small chat training table that holds every entity of the train split; list its records."""
+    ws = ws or Workspace(spark)
+    train = _records(spark, root).where((F.col("split") == "train") & F.col("sentence").isNotNull())
+    texts = F.filter(span_texts("spans"), lambda t: t.isNotNull())
+    held = train.select("record_id", F.array_distinct(F.transform(texts, F.lower)).alias("entities"))
+    chosen = ws.overwrite(rec.cover(held.where(F.size("entities") > 0)), "chat_cover")
+    rows = ch.record_messages(train.join(chosen.select("record_id"), "record_id", "left_semi"), prompt_text(spark, root, prompt_id))
+    ws.overwrite(rows.select("messages"), "chat_train_cover")
+    return chosen
+
+
 def annotated_split_ingest(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     """Save one example table per split from the raw records and read both back."""
     ws = ws or Workspace(spark)

@@ -42,6 +42,11 @@ def streaming_run_status(spark: SparkSession, root: str, ws: Workspace | None =
     return sj.run_status(spark, root, ws or Workspace(spark))
 
 
+def streaming_silent_runs(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
+    """Training runs that went silent before they finished, from the streamed event feed."""
+    return sj.silent_runs(spark, root, ws or Workspace(spark))
+
+
 def streaming_run_scores(spark: SparkSession, root: str, ws: Workspace | None = None) -> DataFrame:
     """Per-run macro precision and recall maintained from the streamed call log."""
     return sj.run_scores(spark, root, ws or Workspace(spark), read_table(spark, root, "tracker_runs"),

@@ -252,6 +252,38 @@ def run_status(spark: SparkSession, folder: str, ws: Workspace,
     return latest_snapshot(ws, "run_status").select("run_id", "status", "last_event_type", "n_events")
 
 
+def silent_runs(spark: SparkSession, folder: str, ws: Workspace, limit_seconds: int = 3000,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stretches of more than ``limit_seconds`` in which a training run that isn't finished sent no event.
+
+    A run is waited for until its first event that ends it.  The state holds
+    the times of each run's events, a set that repeated deliveries don't
+    change; when an event arrives late, the run's silences are worked out anew
+    and replace the ones reported before.  A run that is silent at the end of
+    the feed has no ``resumed_at``; the feed ends with the event received last.
+    """
+    events = read_stream(spark, folder, "training_events", max_files_per_trigger)
+    kind = F.col("event_type")
+    ends = (kind == "COMPLETED") | kind.contains("FAILED") | kind.contains("EXCEPTION")
+    per_run = events.groupBy("run_id").agg(F.collect_set("emitted_at").alias("times"), F.min(F.when(ends, F.col("emitted_at"))).alias("ended_at"),
+                                           F.max("received_at").alias("newest"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        replace_rows(ws, "run_silences", batch, ["run_id"], batch_id)
+
+    _run_available(per_run.writeStream.outputMode("update").foreachBatch(write), ws.path("run_silences_checkpoint"))
+    if not ws.exists("run_silences"):
+        return spark.createDataFrame([], "run_id bigint, silent_since timestamp, resumed_at timestamp")
+    runs = latest_snapshot(ws, "run_silences")
+    feed_end = F.lit(runs.agg(F.max("newest")).first()[0]).cast("timestamp")
+    waited = F.array_sort(F.filter("times", lambda t: F.col("ended_at").isNull() | (t <= F.col("ended_at"))))
+    rows = runs.select("run_id", "ended_at", waited.alias("times"))
+    stretches = F.transform("times", lambda t, i: F.struct(t.alias("silent_since"), F.get("times", i + 1).alias("resumed_at")))
+    rows = rows.select("run_id", "ended_at", F.explode(stretches).alias("s")).select("run_id", "ended_at", "s.*")
+    until = F.coalesce("resumed_at", F.when(F.col("ended_at").isNull(), feed_end))
+    return rows.where(F.unix_micros(until) - F.unix_micros("silent_since") > limit_seconds * 1_000_000).drop("ended_at")
+
+
 def run_scores(spark: SparkSession, folder: str, ws: Workspace, runs: DataFrame, records: DataFrame,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each run's macro precision and recall current as calls stream in.

@@ -95,6 +95,7 @@ def test_white_space_numbers_and_line_ends(spark):
     assert one(C.literal_list, "['a b',\f\"c\",\x0b'd\te' ]") == ["a b", "c", "d\te"]
     assert one(C.embedded_json, "x [1.50, 1e3, \"2.50, 3\", true, null, 12345678901234567890.10]") == [
         "1.50", "1e3", "2.50, 3", "true", None, "12345678901234567890.10"]
+    assert one(C.embedded_json, '[{"a":1},{}]') == ['{"a":1}', "{}"] and one(C.embedded_json, '[{}, 1.50, "-2.0"]') == ["{}", "1.50", "-2.0"]
     assert one(C.embedded_json, "[NaN]") == [] and one(C.embedded_json, "[+INF]") == []
     assert one(normalized_sentence, " Abc \r") == "abc \r"
 

@@ -78,6 +78,16 @@ def test_stream_run_status_equal_batch(spark, odd, landing):
     assert streamed == _rows(runs.training_run_status(spark, odd))
 
 
+def test_stream_silent_runs_are_corrected_by_late_events(spark, odd, landing):
+    ws = Workspace(spark)
+    _land(spark, odd, "training_events", landing, 1, "seq")
+    early = _rows(sj.silent_runs(spark, landing, ws))
+    _land(spark, odd, "training_events", landing, 0, "seq")
+    late = _rows(sj.silent_runs(spark, landing, ws))
+    whole = _rows(sj.silent_runs(spark, odd, Workspace(spark), max_files_per_trigger=1))
+    assert late == whole == _rows(sj.silent_runs(spark, landing, ws)) and early != late
+
+
 def test_stream_split_ingest_exactly_once(spark, odd, landing):
     ws = Workspace(spark)
     _land(spark, odd, "annotated_records", landing, 0, "record_id")
