@@ -1,13 +1,13 @@
 """Language-model scores of whole documents.
 
-The model factors a token's probability into its class, given all tokens
-before it, and the token within its class.  Classes are the most frequent
-words, one each, and groups of words of like form.  A gated recurrent network
-predicts the classes; it starts from a small sample, then learns from all
-training texts in the tasks, whose weights are averaged after each round, and
-reads every document from start to end.  Probabilities
-within a class, and the plain word-frequency score beside the model's, rest on
-the counts of all training tokens.
+A gated recurrent network reads every document from start to end and predicts
+each token in two steps: its class, then the member within the class, both
+from the network's state.  The 215 most frequent words are members of their
+own; the others share 40 members by their form, and within these a word has
+its frequency among all training tokens.  The network starts from a small
+sample, then learns from all training texts in the tasks, whose weights are
+averaged after each round.  The plain word-frequency score beside the model's
+rests on the counts of all training tokens.
 
 Frequent words are counted in the tasks from a table that can't outgrow
 ``HEAD``: at most that many words can each make up more than ``1 / HEAD`` of
@@ -28,13 +28,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.llm.common import map_rows, saved, table, utf8
-from spanscore.llm.recurrent import ClassNetwork, Steps
+from spanscore.llm.recurrent import SYMBOLS, FactoredNetwork, Steps
 from spanscore.session import ship_package
 
 #: Stands for the end of a text; no word holds a line break.
 END = b"\n"
-HEAD = 200_000
-TOP_WORDS, FORMS = 23, 40
+HEAD = 1_000_000
+FORMS = 40
+TOP_WORDS = SYMBOLS - FORMS - 1
 STRETCH = 256
 #: Stretches that a task learns from at once, and the size of its steps then.
 GROUP, RATE = 128, 0.005
@@ -53,18 +54,12 @@ def form(word: bytes) -> int:
     return min(len(word) // 3, 4) * 8 + word[-1] % 8
 
 
-class Keys(dict):
-    """Remembers the 64-bit hash of each word."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > MEMO_WORDS:
-            self.clear()
-        key = self[word] = xxhash.xxh64_intdigest(word) - (1 << 63)
-        return key
+def key_of(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-class Classes(dict):
-    """Remembers the class of each word: 0 the end, then frequent words, then forms."""
+class Symbols(dict):
+    """Remembers the symbol of each word: 0 the end, then frequent words, then forms."""
 
     def __init__(self, top: dict[int, int]) -> None:
         super().__init__()
@@ -73,10 +68,45 @@ class Classes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > MEMO_WORDS:
             self.clear()
-        key = xxhash.xxh64_intdigest(word) - (1 << 63)
-        number = self[word] = 0 if word == END else self.top.get(key, 1 + TOP_WORDS + form(word))
+        number = self[word] = self.of(word, key_of(word))
         return number
 
+    def of(self, word: bytes, key: int) -> int:
+        return 0 if word == END else self.top.get(key, 1 + TOP_WORDS + form(word))
+
+
+class Vocabulary(dict):
+    """Numbers words as they come and keeps each one's hash, symbol and count, 0 if it is rare."""
+
+    def __init__(self, top: dict[int, int], head_keys: np.ndarray, head_counts: np.ndarray) -> None:
+        super().__init__()
+        self.symbols_of, self.head_keys, self.head_counts = Symbols(top), head_keys, head_counts
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.new: list[tuple[int, int]] = []
+        self.keys, self.symbols, self.counts = np.zeros(0, np.int64), np.zeros(0, np.uint8), np.zeros(0, np.int64)
+
+    def __missing__(self, word: bytes) -> int:
+        key = key_of(word)
+        self.new.append((key, self.symbols_of.of(word, key)))
+        number = self[word] = len(self)
+        return number
+
+    def read(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """The numbers of each text's words; the arrays cover all of them afterwards."""
+        if len(self) > MEMO_WORDS:
+            self.forget()
+        rows = [np.fromiter(map(self.__getitem__, words), np.int32, len(words)) for words in texts]
+        if self.new:
+            keys, symbols = (np.array(c) for c in zip(*self.new))
+            place = np.minimum(np.searchsorted(self.head_keys, keys), max(0, len(self.head_keys) - 1))
+            counts = np.where(self.head_keys[place] == keys, self.head_counts[place], 0) if len(self.head_keys) else np.zeros_like(keys)
+            self.keys, self.counts = np.append(self.keys, keys), np.append(self.counts, counts)
+            self.symbols, self.new = np.append(self.symbols, symbols.astype(np.uint8)), []
+        return rows
+
 
 def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``(key, form, n)``: how often each token occurs in all texts."""
@@ -84,7 +114,7 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         seen: Counter[bytes] = Counter()
 
         def rows():
-            return {"key": [xxhash.xxh64_intdigest(w) - (1 << 63) for w in seen], "form": [form(w) for w in seen],
+            return {"key": [key_of(w) for w in seen], "form": [form(w) for w in seen],
                     "n": list(seen.values())}
 
         for text in batch.column(0):
@@ -98,11 +128,11 @@ def token_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("key").agg(F.max("form").alias("form"), F.sum("n").alias("n")))
 
 
-def class_stretches(docs: DataFrame, text_col: str, classes: Classes, most: int, order: list) -> np.ndarray:
-    """Up to ``most`` stretches of ``STRETCH`` token classes from the first documents by ``order``."""
+def symbol_stretches(docs: DataFrame, text_col: str, symbols: Symbols, most: int, order: list) -> np.ndarray:
+    """Up to ``most`` stretches of ``STRETCH`` symbols from the first documents by ``order``."""
     def run(batch):
         for text in batch.column(0):
-            sequence = np.fromiter(map(classes.__getitem__, tokens(text.as_py())), dtype=np.uint8)
+            sequence = np.fromiter(map(symbols.__getitem__, tokens(text.as_py())), dtype=np.uint8)
             sequence = np.pad(sequence, (0, -len(sequence) % STRETCH))
             parts = sequence.reshape(-1, STRETCH)
             yield {"part": [p.tobytes() for p in parts], "place": list(range(len(parts)))}
@@ -112,7 +142,7 @@ def class_stretches(docs: DataFrame, text_col: str, classes: Classes, most: int,
     return np.array([np.frombuffer(r[0], dtype=np.uint8) for r in rows]).reshape(-1, STRETCH)
 
 
-def learn_from_all(network: ClassNetwork, docs: DataFrame, id_col: str, text_col: str, top: dict[int, int]) -> None:
+def learn_from_all(network: FactoredNetwork, docs: DataFrame, id_col: str, text_col: str, top: dict[int, int]) -> None:
     """Train the network on every text, each read once.
 
     In each round the tasks start from the same weights and learn from their
@@ -124,12 +154,12 @@ def learn_from_all(network: ClassNetwork, docs: DataFrame, id_col: str, text_col
         sent = spark.sparkContext.broadcast((network, top))
 
         def learn(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            own, classes = copy.deepcopy(sent.value[0]), Classes(sent.value[1])
+            own, symbols = copy.deepcopy(sent.value[0]), Symbols(sent.value[1])
             steps, waiting, size, read = Steps(own), [], 0, 0
             for batch in batches:
                 for text in batch.column(0):
                     words = tokens(text.as_py())
-                    waiting.append(np.fromiter(map(classes.__getitem__, words), dtype=np.uint8, count=len(words)))
+                    waiting.append(np.fromiter(map(symbols.__getitem__, words), dtype=np.uint8, count=len(words)))
                     size, read = size + len(words), read + len(words)
                     if size >= GROUP * STRETCH:
                         joined = np.concatenate(waiting)
@@ -176,52 +206,48 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
     """
     counts = saved(token_counts(training, text_col))
     total, known = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.filter(F.col("n") > total / HEAD).orderBy("key").collect()
-    end = xxhash.xxh64_intdigest(END) - (1 << 63)
-    top_rows = sorted((r for r in head if r["key"] != end), key=lambda r: (-r["n"], r["key"]))[:TOP_WORDS]
-    top = {r["key"]: i + 1 for i, r in enumerate(top_rows)}
-    size = 1 + TOP_WORDS + FORMS
-    in_class, words_in_class = np.zeros(size), np.zeros(size)
+    head = counts.filter(F.col("n") > total / HEAD).orderBy("key").toArrow().to_pandas()
+    end = key_of(END)
+    frequent = head[head["key"] != end].sort_values(["n", "key"], ascending=[False, True])[:TOP_WORDS]
+    top = {key: i + 1 for i, key in enumerate(frequent["key"].tolist())}
+    in_symbol, words_in_symbol = np.zeros(SYMBOLS), np.zeros(SYMBOLS)
     for number, n, words in counts.groupBy("form").agg(F.sum("n"), F.count("*")).collect():
-        in_class[1 + TOP_WORDS + number], words_in_class[1 + TOP_WORDS + number] = n, words
-    for row in head:
-        if row["key"] == end or row["key"] in top:
-            for number, sign in ((1 + TOP_WORDS + row["form"], -1), (top.get(row["key"], 0), 1)):
-                in_class[number] += sign * row["n"]
-                words_in_class[number] += sign
-    network = ClassNetwork.fresh(in_class, units, seed=42)
-    sample = class_stretches(training, text_col, Classes(top), sample_stretches, [F.xxhash64(id_col), id_col])
+        in_symbol[1 + TOP_WORDS + number], words_in_symbol[1 + TOP_WORDS + number] = n, words
+    own = head[head["key"].isin([end, *top])]
+    for key, number, n in zip(*(own[c].tolist() for c in ("key", "form", "n"))):
+        for symbol, sign in ((1 + TOP_WORDS + number, -1), (top.get(key, 0), 1)):
+            in_symbol[symbol] += sign * n
+            words_in_symbol[symbol] += sign
+    network = FactoredNetwork.fresh(in_symbol, units, seed=42)
+    sample = symbol_stretches(training, text_col, Symbols(top), sample_stretches, [F.xxhash64(id_col), id_col])
     if len(sample):
         network.learn(sample)
         learn_from_all(network, training, id_col, text_col, top)
     spark = docs.sparkSession
-    sent = spark.sparkContext.broadcast((
-        network, top, np.array([r["key"] for r in head], dtype=np.int64), np.array([r["n"] for r in head], dtype=np.int64),
-        np.log10(in_class + words_in_class + 1)))
+    sent = spark.sparkContext.broadcast((network, top, head["key"].to_numpy(np.int64), head["n"].to_numpy(np.int64),
+                                         np.log10(in_symbol + words_in_symbol + 1)))
     state: dict = {}
 
     def run(batch):
-        network, top, head_keys, head_counts, class_weight = sent.value
-        keys, classes = state.setdefault("keys", Keys()), state.setdefault("classes", Classes(top))
-        sequences, digests, n_tokens, n_known, logs, rare, rare_n, ends = [], [], [], [], [], [], [], [0]
-        for text in batch.column(1):
-            words = tokens(text := text.as_py())
-            sequences.append(np.fromiter(map(classes.__getitem__, words), dtype=np.uint8, count=len(words)))
-            seen = Counter(words)
-            own = np.fromiter(map(keys.__getitem__, seen), dtype=np.int64, count=len(seen))
-            often = np.fromiter(seen.values(), dtype=np.int64, count=len(seen))
-            place = np.minimum(np.searchsorted(head_keys, own), max(0, len(head_keys) - 1))
-            frequent = head_keys[place] == own if len(head_keys) else np.zeros(len(own), dtype=bool)
-            n_tokens.append(len(words))
-            n_known.append(int(often[frequent].sum()))
-            logs.append(float(often[frequent] @ np.log10(head_counts[place[frequent]] + 1.0)) if frequent.any() else 0.0)
-            rare.append(own[~frequent])
-            rare_n.append(often[~frequent])
+        network, top, head_keys, head_counts, symbol_weight = sent.value
+        vocabulary = state.setdefault("vocabulary", Vocabulary(top, head_keys, head_counts))
+        texts = batch.column(1).to_pylist()
+        rows = vocabulary.read([tokens(text) for text in texts])
+        n_known, logs, rare, rare_n, ends = [], [], [], [], [0]
+        for own in rows:
+            seen, often = np.unique(own, return_counts=True)
+            count = vocabulary.counts[seen]
+            known = count > 0
+            n_known.append(int(often[known].sum()))
+            logs.append(float(often[known] @ np.log10(count[known] + 1.0)))
+            rare.append(vocabulary.keys[seen[~known]])
+            rare_n.append(often[~known])
             ends.append(ends[-1] + len(rare[-1]))
-            digests.append(xxhash.xxh64_intdigest(utf8(text)) - (1 << 63) if text is not None else 0)
-        model = network.score(sequences) / math.log(10) - np.array([class_weight[s].sum() for s in sequences])
+        sequences = [vocabulary.symbols[own] for own in rows]
+        digests = [key_of(utf8(text)) if text is not None else 0 for text in texts]
+        model = network.score(sequences) / math.log(10) - np.array([symbol_weight[s].sum() for s in sequences])
         offsets = pa.array(ends, pa.int32())
-        yield {"id": batch.column(0), "digest": digests, "n_tokens": n_tokens, "n_known": n_known, "logs": logs, "model": model,
+        yield {"id": batch.column(0), "digest": digests, "n_tokens": [len(own) for own in rows], "n_known": n_known, "logs": logs, "model": model,
                "rare": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rare or [np.zeros(0, np.int64)]))),
                "rare_n": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(rare_n or [np.zeros(0, np.int64)])))}
 
