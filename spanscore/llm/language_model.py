@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanscore.llm.common import map_rows, saved, table, utf8
-from spanscore.llm.recurrent import SYMBOLS, FactoredNetwork, Steps
+from spanscore.llm.recurrent import SYMBOLS, FactoredNetwork, Steps, use_one_thread
 from spanscore.session import ship_package
 
 #: Stands for the end of a text; no word holds a line break.
@@ -154,6 +154,7 @@ def learn_from_all(network: FactoredNetwork, docs: DataFrame, id_col: str, text_
         sent = spark.sparkContext.broadcast((network, top))
 
         def learn(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
+            use_one_thread()
             own, symbols = copy.deepcopy(sent.value[0]), Symbols(sent.value[1])
             steps, waiting, size, read = Steps(own), [], 0, 0
             for batch in batches:
@@ -229,6 +230,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
     state: dict = {}
 
     def run(batch):
+        use_one_thread()
         network, top, head_keys, head_counts, symbol_weight = sent.value
         vocabulary = state.setdefault("vocabulary", Vocabulary(top, head_keys, head_counts))
         texts = batch.column(1).to_pylist()
