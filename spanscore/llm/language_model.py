@@ -94,11 +94,11 @@ class Vocabulary(dict):
         number = self[word] = len(self)
         return number
 
-    def read(self, texts: list[list[bytes]]) -> list[np.ndarray]:
-        """The numbers of each text's words; the arrays cover all of them afterwards."""
+    def read(self, texts: pa.Array) -> list[np.ndarray]:
+        """The numbers of each text's tokens; the arrays cover all of them afterwards."""
         if len(self) > MEMO_WORDS:
             self.forget()
-        rows = [np.fromiter(map(self.__getitem__, words), np.int32, len(words)) for words in texts]
+        rows = [np.fromiter(map(self.__getitem__, tokens(text.as_py())), np.int32) for text in texts]
         if self.new:
             keys, symbols = (np.array(c) for c in zip(*self.new))
             place = np.minimum(np.searchsorted(self.head_keys, keys), max(0, len(self.head_keys) - 1))
@@ -233,8 +233,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
         use_one_thread()
         network, top, head_keys, head_counts, symbol_weight = sent.value
         vocabulary = state.setdefault("vocabulary", Vocabulary(top, head_keys, head_counts))
-        texts = batch.column(1).to_pylist()
-        rows = vocabulary.read([tokens(text) for text in texts])
+        rows = vocabulary.read(batch.column(1))
         n_known, logs, rare, rare_n, ends = [], [], [], [], [0]
         for own in rows:
             seen, often = np.unique(own, return_counts=True)
@@ -246,7 +245,7 @@ def language_model_scores(docs: DataFrame, training: DataFrame, id_col: str = "d
             rare_n.append(often[~known])
             ends.append(ends[-1] + len(rare[-1]))
         sequences = [vocabulary.symbols[own] for own in rows]
-        digests = [key_of(utf8(text)) if text is not None else 0 for text in texts]
+        digests = [key_of(utf8(text.as_py())) if text.is_valid else 0 for text in batch.column(1)]
         model = network.score(sequences) / math.log(10) - np.array([symbol_weight[s].sum() for s in sequences])
         offsets = pa.array(ends, pa.int32())
         yield {"id": batch.column(0), "digest": digests, "n_tokens": [len(own) for own in rows], "n_known": n_known, "logs": logs, "model": model,
