@@ -11,9 +11,7 @@ fastest along long rows.
 
 from __future__ import annotations
 
-import ctypes
 from dataclasses import dataclass, fields
-from pathlib import Path
 
 import numpy as np
 
@@ -22,20 +20,6 @@ CLASSES = MEMBERS = 16
 SYMBOLS = CLASSES * MEMBERS
 
 
-def use_one_thread() -> None:
-    """Keep this process's matrix products on one core.
-
-    Products as small as these gain nothing from more threads, which would
-    only wait beside them and take the cores from the executor's other tasks.
-    Has an effect where numpy brings its own OpenBLAS, as its wheels do.
-    """
-    for library in Path(np.__file__).parent.parent.glob("numpy.libs/*openblas*"):
-        blas = ctypes.CDLL(str(library))
-        for name in ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads64_", "openblas_set_num_threads"):
-            if hasattr(blas, name):
-                getattr(blas, name)(1)
-
-
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return np.tanh(x * 0.5) * 0.5 + 0.5  # the same curve, at less cost than by exp
 
