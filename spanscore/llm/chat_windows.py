@@ -46,7 +46,8 @@ def chat_windows(turns: DataFrame, budget: int = 2048, history_tokens: int = 512
 
     New turns take half of ``budget`` after the history and the system turn;
     a window outgrows the budget only by a turn that is longer than the other
-    half, since turns stay whole.  No task needs a whole conversation.
+    half, since turns stay whole.  Spark sorts the turns of one conversation in one
+    task, on disk if they are many.
     """
     rows = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.withColumn("tokens", F.regexp_count("text", F.lit(TOKEN)) + 4)

@@ -161,11 +161,35 @@ def best_alignment(segment: bytes, region: bytes, most: int, starts: np.ndarray
     return int(row.min())
 
 
-def index_passages(items: list[tuple[int, str | None]], segment_chars: int, edit_share: float,
-                   least_chars: int) -> Passages:
-    kept = [(item, whole) for item, text in items if len(whole := normal_text(text)) >= least_chars]
-    lengths = [min(len(whole), segment_chars) for _, whole in kept]
-    return Passages([i for i, _ in kept], [t for _, t in kept], lengths, [int(n * edit_share) for n in lengths])
+@dataclass
+class Benchmark:
+    """All items: long ones are found with small edits, short ones word for word, the shortest as whole texts."""
+
+    long: Passages
+    short: Passages
+    whole: dict[bytes, list[int]]
+
+    def found_in(self, text: bytes) -> dict[int, int]:
+        """``{item: edits}`` for the items found in a normal text."""
+        best = self.long.found_in(text)
+        if self.short.items:
+            best |= self.short.found_in(b" " + text + b" ")
+        return best | dict.fromkeys(self.whole.get(text, ()), 0)
+
+
+def index_passages(items: list[tuple[int, str | None]], segment_chars: int, edit_share: float, least_chars: int,
+                   least_words: int = 5) -> Benchmark:
+    texts = [(item, whole) for item, text in items if (whole := normal_text(text))]
+    long = [(i, t) for i, t in texts if len(t) >= least_chars]
+    # The spaces around a short item make it match between words only.
+    short = [(i, b" " + t + b" ") for i, t in texts if len(t) < least_chars and t.count(b" ") + 1 >= least_words]
+    lengths = [min(len(t), segment_chars) for _, t in long]
+    whole: dict[bytes, list[int]] = {}
+    for i, t in texts:
+        if len(t) < least_chars and t.count(b" ") + 1 < least_words:
+            whole.setdefault(t, []).append(i)
+    return Benchmark(Passages([i for i, _ in long], [t for _, t in long], lengths, [int(n * edit_share) for n in lengths]),
+                     Passages([i for i, _ in short], [t for _, t in short], [len(t) for _, t in short], [0] * len(short)), whole)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -175,8 +199,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     A document matches an item if it holds any ``segment_chars`` characters in
     a row of it (the whole item, if shorter) with at most ``edit_share`` edits
     per character.  Case, punctuation and white space don't count.
-    Items under ``least_chars`` characters, empty ones and NULLs are no
-    evidence of a copy and match nothing; neither do empty or NULL texts.
+    An item under ``least_chars`` characters has to stand there word for word;
+    one of fewer than five words is no evidence of a copy inside a longer text,
+    so it only matches a document that holds nothing else.  Items and texts
+    without a word, NULLs among them, match nothing.
     Rows that repeat a document each give their matches.
     """
     benchmark = benchmark.select("item_id", F.col("text").alias("text")).filter("text is not null")

@@ -180,7 +180,9 @@ def secret_spans(docs: DataFrame, text_col: str = "text", miss_rate: float = 0.0
     """``docs`` with a column ``secrets``: ``(kind, start, end)`` of every finding.
 
     Spans are sorted by start, then kind in the order assign, access, hex,
-    random; ends are exclusive; positions count code points.  NULL and empty
+    random; ends are exclusive; positions count code points.  A random string
+    that lies within another finding has no span of its own; one that reaches
+    beyond it does, so that no part of a secret is left over.  NULL and empty
     texts have none.  An existing column ``secrets`` is replaced.
     """
     tests = _scanned(docs.select(text_col), text_col).select(F.explode("_tested.test").alias("t")).select("t.*")
@@ -192,7 +194,7 @@ def secret_spans(docs: DataFrame, text_col: str = "text", miss_rate: float = 0.0
     def random_spans(limit: Column) -> Column:
         kept = F.filter("_tested", lambda m: m["test"]["p"] > F.coalesce(
             F.try_element_at(limit, F.concat_ws(" ", m["test"]["encoding"], m["test"]["size_class"])), F.lit(0.0)))
-        new = F.filter(kept, lambda m: ~F.exists("_plain", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+        new = F.filter(kept, lambda m: ~F.exists("_plain", lambda b: (b["start"] <= m["start"]) & (m["end"] <= b["end"])))
         return _named("random", new)
 
     joined = F.when(F.size("_tested") > 0, F.concat("_plain", random_spans(F.col("_limits")))).otherwise(F.col("_plain"))

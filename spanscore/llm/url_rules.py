@@ -40,8 +40,8 @@ def domains(host: Column, most_labels: int) -> Column:
                        lambda n: F.array_join(F.slice(labels, F.lit(1), n), "."))
 
 
-def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning ``rule`` and ``verdict`` of each distinct ``(host, path)`` that has one."""
+def sweep_events(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """URLs and the edges of the rules' intervals, dealt to tasks by ``domain`` and ``piece``."""
     labels = F.split(F.translate("host", UPPER, LOWER), r"\.", -1)
     rules = (rules.filter("host <> '' and path is not null and verdict is not null")
              .select(F.array_join(F.reverse(labels), ".").alias("domain"), F.size(labels).alias("labels"), F.col("path").alias("prefix"),
@@ -67,9 +67,15 @@ def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
                  .select("*", F.explode(edges).alias("edge"))
                  .select("domain", "piece", "edge.*", F.lit(None).cast("struct<host:string,path:string>").alias("url"),
                          F.when(F.col("edge.step") == 1, F.struct("rule", "verdict")).alias("opened")))
+    # Dealt anew: both inputs stand by domain alone, which would keep all pieces of one domain in one task.
+    return url_rows.unionByName(rule_rows).repartition("domain", "piece")
+
+
+def matched_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning ``rule`` and ``verdict`` of each distinct ``(host, path)`` that has one."""
     sweep = Window.partitionBy("domain", "piece").orderBy("key", "event").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     level = Window.partitionBy("domain", "piece", "depth").orderBy("key", "event").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (url_rows.unionByName(rule_rows).withColumn("depth", F.sum("step").over(sweep))
+    return (sweep_events(urls, rules).withColumn("depth", F.sum("step").over(sweep))
             .withColumn("top", F.last("opened", ignorenulls=True).over(level))
             .filter("event = 1 and depth > 0")
             .groupBy("url").agg(F.max(F.struct(F.length("top.rule").alias("length"), F.length("domain").alias("host_length"), "top")).alias("best"))
