@@ -1,14 +1,17 @@
 """Find secrets in texts: key assignments, access keys, hex keys, random strings.
 
-Three patterns give the plain findings.  Other strings that mix letters and
-digits are tested for randomness in the alphabet of the encoding they seem to
-use: chi-squared uniformity of their characters, the number of runs above and
-below the middle of the alphabet, and serial correlation.  Each test gives a
-p-value under the hypothesis that the string is random; Fisher's method joins
-them.  Ordinary strings are those where randomness is rejected while the
-expected share of real secrets among the rejected stays below ``miss_rate``,
-separately for every encoding and length class, since short strings say less.
-What isn't rejected is reported.  All steps are Spark SQL functions.
+Three patterns give the plain findings.  Other long strings are tested for
+randomness in the alphabet of the encoding they seem to use: chi-squared
+uniformity of their characters and of their kinds (upper-case and lower-case
+letters, digits, signs), the number of runs above and below the middle of the
+alphabet and of runs of one kind, serial correlation, and whether letters are
+as frequent, and vowels as often beside consonants, as in ordinary words.  Each
+test gives a p-value under the hypothesis that the string is random; Fisher's
+method joins them.
+Ordinary strings are those where randomness is rejected while the expected
+share of real secrets among the rejected stays below ``miss_rate``, separately
+for every encoding and length class, since short strings say less.  What isn't
+rejected is reported.  All steps are Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -31,11 +34,19 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])"
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
 #: Encodings, tried in this order: (name, pattern, alphabet in order of value)
 ENCODINGS = (
+    ("letters", "^([a-z]+|[A-Z]+)$", LOWER),
+    ("both cases", "^[A-Za-z]+$", UPPER + LOWER),
     ("hex", "^([0-9a-f]+|[0-9A-F]+)$", DIGITS + "abcdef"),
     ("base32", "^[A-Z2-7]+$", UPPER + "234567"),
     ("base36", "^([0-9a-z]+|[0-9A-Z]+)$", DIGITS + LOWER),
     ("base64", "^[A-Za-z0-9+/_-]+$", UPPER + LOWER + DIGITS + "+/"),
 )
+#: Percentage of each letter in English text.
+LETTER_SHARES = {
+    "a": 8.2, "b": 1.5, "c": 2.8, "d": 4.3, "e": 12.7, "f": 2.2, "g": 2.0, "h": 6.1, "i": 7.0, "j": 0.15, "k": 0.77, "l": 4.0, "m": 2.4,
+    "n": 6.7, "o": 7.5, "p": 1.9, "q": 0.095, "r": 6.0, "s": 6.3, "t": 9.1, "u": 2.8, "v": 0.98, "w": 2.4, "x": 0.15, "y": 2.0, "z": 0.074,
+}
+VOWELS = "aeiou"
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 BLOCK = 256
 
@@ -116,28 +127,80 @@ def serial_p(ranks: Column, size: Column) -> Column:
     return upper_tail(product / ((size * size - 1) / 12) / F.sqrt(steps))
 
 
+def kinds_p(kinds: Column, alphabet: str) -> Column:
+    """Tests of how often each kind of character stands in a string, and of the runs of one kind.
+
+    ``kinds`` has one letter for each character: U, L, D or S.  A capital
+    followed by a small letter starts a word and counts as one run with it.
+    """
+    shares = {k: sum(kind_of(c) == k for c in alphabet) / len(alphabet) for k in "ULDS"}
+    shares = {k: share for k, share in shares.items() if share}
+    if len(shares) == 1:
+        return F.lit(0.0)
+    n, free = F.length(kinds), len(shares) - 1
+    chi = sum((F.length(kinds) - F.length(F.replace(kinds, F.lit(k), F.lit(""))) - n * share) ** 2 / (n * share) for k, share in shares.items())
+    spread = 2 / (9 * free)
+    mixture = upper_tail((F.cbrt(chi / free) - (1 - spread)) / math.sqrt(spread))
+    change = 1 - sum(share ** 2 for share in shares.values()) - shares.get("U", 0) * shares.get("L", 0)
+    runs = F.length(F.regexp_replace(kinds, "UL+|U+(?!L)|L+|D+|S+", "x")) - 1
+    return F.log(mixture) + F.log(upper_tail(((n - 1) * change - runs) / F.sqrt((n - 1) * change * (1 - change))))
+
+
+def kind_of(char: str) -> str:
+    return "U" if char in UPPER else "L" if char in LOWER else "D" if char in DIGITS else "S"
+
+
+def words_p(value: Column, alphabet: str) -> Column:
+    """Tests of whether the letters are as frequent, and vowels as often beside consonants, as in ordinary words."""
+    weights = {c: math.log(share * 26 / 100) for c, share in LETTER_SHARES.items() if c in alphabet.lower()}
+    mean = sum(weights.values()) / len(weights)
+    spread = math.sqrt(sum((w - mean) ** 2 for w in weights.values()) / len(weights))
+    letters = F.regexp_replace(F.lower(value), f"[^{''.join(weights)}]", "")
+    table = F.array(*[F.lit(w) for w in weights.values()])
+    total = F.aggregate(F.split(letters, "(?!^)"), F.lit(0.0), lambda a, c: a + F.coalesce(
+        F.get(table, F.instr(F.lit("".join(weights)), c) - 1), F.lit(0.0)))
+    frequency = upper_tail((total - mean * F.length(letters)) / (spread * F.sqrt(F.greatest(F.length(letters), F.lit(1)))))
+    vowels = sum(c in VOWELS for c in weights) / len(weights)
+    change = 2 * vowels * (1 - vowels)
+    pairs = F.greatest(F.length(letters) - 1, F.lit(1))
+    changes = F.length(F.regexp_replace(letters, f"[{VOWELS}]+|[^{VOWELS}]+", "x")) - 1
+    return F.log(frequency) + F.log(upper_tail((changes - pairs * change) / F.sqrt(pairs * change * (1 - change))))
+
+
 def randomness(value: Column) -> Column:
     """``(encoding, size_class, p)`` of a string.
 
     ``p`` is the chance that random text in the same encoding looks less
-    random than the string, by all three tests together.
+    random than the string, by all tests together.
     """
     chain = F
+    kinds = F.translate(value, UPPER + LOWER + DIGITS + "+/-_", "U" * 26 + "L" * 26 + "D" * 10 + "S" * 4)
     for name, pattern, alphabet in ENCODINGS:
-        own = F.lower(value) if name in ("hex", "base36") else F.translate(value, "-_", "+/")
+        own = F.translate(value, "-_", "+/") if name in ("both cases", "base64") else F.upper(value) if name == "base32" else F.lower(value)
         chain = chain.when(value.rlike(pattern), F.struct(
-            F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet"), F.split(own, "(?!^)").alias("chars")))
+            F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet"), F.split(own, "(?!^)").alias("chars"),
+            (kinds_p(kinds if len(alphabet) > 36 else F.translate(kinds, "UL", "UU" if name == "base32" else "LL"), alphabet)
+             + words_p(value, alphabet)).alias("logs"),
+            F.lit(5 if name == "letters" else 7).alias("tests")))
 
     def tested(x: Column) -> Column:
         size = F.length(x["alphabet"])
         ranks = F.transform(x["chars"], lambda c: F.instr(x["alphabet"], c) - (size + 1) / 2)
-        logs = let(ranks, lambda r: F.log(uniform_p(x["chars"], size)) + F.log(runs_p(r)) + F.log(serial_p(r, size)))
+        logs = let(ranks, lambda r: x["logs"] + F.log(uniform_p(x["chars"], size)) + F.log(runs_p(r)) + F.log(serial_p(r, size)))
         return F.struct(x["encoding"].alias("encoding"), F.floor(F.log2(F.size(x["chars"]))).cast("int").alias("size_class"),
-                        let(-logs, lambda h: F.least(F.lit(1.0), F.exp(-h) * (1 + h + h * h / 2))).alias("p"))
+                        let(-logs, lambda h: F.least(F.lit(1.0), joint_p(h, x["tests"]))).alias("p"))
 
     return let(chain, tested)
 
 
+def joint_p(total: Column, tests: Column) -> Column:
+    """Fisher's method: the chance that ``tests`` p-values have a product below ``exp(-total)``."""
+    def tail(count: int) -> Column:
+        return F.exp(-total) * sum(F.pow(total, F.lit(i)) / math.factorial(i) for i in range(count))
+
+    return F.when(tests == 5, tail(5)).otherwise(tail(7))
+
+
 def _named(kind: str, found: Column) -> Column:
     return F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
 
@@ -146,12 +209,12 @@ def _scanned(docs: DataFrame, text_col: str) -> DataFrame:
     """``docs`` with their plain spans and their tested candidate strings."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     plain = F.concat(*[_named(kind, matches(text, *rule)) for kind, rule in KINDS.items()])
-    mixed = F.filter(matches(text, CANDIDATE, 0, 20), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
-    tested = F.transform(mixed, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"),
+    lettered = F.filter(matches(text, CANDIDATE, 0, 20), lambda m: m["value"].rlike("[A-Za-z]"))
+    tested = F.transform(lettered, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"),
                                                    randomness(m["value"]).alias("test")))
     # Cheap tests that hold for every text with a finding; most texts fail them all.
     some = (text.rlike("[pPsStTaA](?i:assword|asswd|ecret|oken|pi_?key)") | text.contains("AKIA")
-            | text.rlike("[0-9a-f]{24}") | (text.rlike("[0-9]") & text.rlike(CANDIDATE)))
+            | text.rlike("[0-9a-f]{24}") | text.rlike(CANDIDATE))
     test = "array<struct<start:bigint,end:bigint,test:struct<encoding:string,size_class:int,p:double>>>"
     return docs.withColumns({
         "_plain": F.when(some, plain).otherwise(F.array().cast(SPANS)).cast(SPANS),
