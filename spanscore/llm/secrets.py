@@ -46,7 +46,11 @@ LETTER_SHARES = {
     "a": 8.2, "b": 1.5, "c": 2.8, "d": 4.3, "e": 12.7, "f": 2.2, "g": 2.0, "h": 6.1, "i": 7.0, "j": 0.15, "k": 0.77, "l": 4.0, "m": 2.4,
     "n": 6.7, "o": 7.5, "p": 1.9, "q": 0.095, "r": 6.0, "s": 6.3, "t": 9.1, "u": 2.8, "v": 0.98, "w": 2.4, "x": 0.15, "y": 2.0, "z": 0.074,
 }
+#: Log of how much more frequent a letter is in English text than among equally frequent letters.
+LETTER_WEIGHTS = {letter: math.log(share * 26 / 100) for letter, share in LETTER_SHARES.items()}
 VOWELS = "aeiou"
+#: Upper-case and lower-case letters, digits, signs.
+KIND_LETTERS = "ULDS"
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 BLOCK = 256
 
@@ -127,44 +131,53 @@ def serial_p(ranks: Column, size: Column) -> Column:
     return upper_tail(product / ((size * size - 1) / 12) / F.sqrt(steps))
 
 
-def kinds_p(kinds: Column, alphabet: str) -> Column:
-    """Tests of how often each kind of character stands in a string, and of the runs of one kind.
+def kinds_p(kinds: Column, shares: Column) -> Column:
+    """Log p-values of two tests: how often each kind of character stands in a string, and the runs of one kind.
 
-    ``kinds`` has one letter for each character: U, L, D or S.  A capital
-    followed by a small letter starts a word and counts as one run with it.
+    ``kinds`` has one letter of ``KIND_LETTERS`` for each character and
+    ``shares`` their shares in the alphabet.  A capital followed by a small
+    letter starts a word and counts as one run with it.
     """
-    shares = {k: sum(kind_of(c) == k for c in alphabet) / len(alphabet) for k in "ULDS"}
-    shares = {k: share for k, share in shares.items() if share}
-    if len(shares) == 1:
-        return F.lit(0.0)
-    n, free = F.length(kinds), len(shares) - 1
-    chi = sum((F.length(kinds) - F.length(F.replace(kinds, F.lit(k), F.lit(""))) - n * share) ** 2 / (n * share) for k, share in shares.items())
-    spread = 2 / (9 * free)
-    mixture = upper_tail((F.cbrt(chi / free) - (1 - spread)) / math.sqrt(spread))
-    change = 1 - sum(share ** 2 for share in shares.values()) - shares.get("U", 0) * shares.get("L", 0)
-    runs = F.length(F.regexp_replace(kinds, "UL+|U+(?!L)|L+|D+|S+", "x")) - 1
-    return F.log(mixture) + F.log(upper_tail(((n - 1) * change - runs) / F.sqrt((n - 1) * change * (1 - change))))
-
-
-def kind_of(char: str) -> str:
-    return "U" if char in UPPER else "L" if char in LOWER else "D" if char in DIGITS else "S"
-
-
-def words_p(value: Column, alphabet: str) -> Column:
-    """Tests of whether the letters are as frequent, and vowels as often beside consonants, as in ordinary words."""
-    weights = {c: math.log(share * 26 / 100) for c, share in LETTER_SHARES.items() if c in alphabet.lower()}
-    mean = sum(weights.values()) / len(weights)
-    spread = math.sqrt(sum((w - mean) ** 2 for w in weights.values()) / len(weights))
-    letters = F.regexp_replace(F.lower(value), f"[^{''.join(weights)}]", "")
-    table = F.array(*[F.lit(w) for w in weights.values()])
-    total = F.aggregate(F.split(letters, "(?!^)"), F.lit(0.0), lambda a, c: a + F.coalesce(
-        F.get(table, F.instr(F.lit("".join(weights)), c) - 1), F.lit(0.0)))
-    frequency = upper_tail((total - mean * F.length(letters)) / (spread * F.sqrt(F.greatest(F.length(letters), F.lit(1)))))
-    vowels = sum(c in VOWELS for c in weights) / len(weights)
-    change = 2 * vowels * (1 - vowels)
-    pairs = F.greatest(F.length(letters) - 1, F.lit(1))
+    n = F.length(kinds)
+
+    def mixture(free: Column) -> Column:
+        chi = sum(F.when(shares[i] > 0, F.pow(n - F.length(F.translate(kinds, k, "")) - n * shares[i], F.lit(2)) / (n * shares[i]))
+                  .otherwise(0.0) for i, k in enumerate(KIND_LETTERS))
+        return let(2 / (9 * free), lambda v: upper_tail((F.cbrt(chi / free) - (1 - v)) / F.sqrt(v)))
+
+    def steady(change: Column) -> Column:
+        runs = F.length(F.regexp_replace(kinds, "UL+|U+(?!L)|L+|D+|S+", "x")) - 1
+        return upper_tail(((n - 1) * change - runs) / F.sqrt((n - 1) * change * (1 - change)))
+
+    change = 1 - sum(shares[i] * shares[i] for i in range(len(KIND_LETTERS))) - shares[0] * shares[1]
+    return F.log(let(F.size(F.filter(shares, lambda x: x > 0)) - 1, mixture)) + F.log(let(change, steady))
+
+
+def words_p(letters: Column, mean: Column, spread: Column, vowels: Column) -> Column:
+    """Log p-values of two tests for ordinary words: frequent letters, and vowels beside consonants.
+
+    ``mean`` and ``spread`` are those of the letters' weights and ``vowels`` is
+    the share of vowels, where all letters of the alphabet are equally frequent.
+    """
+    weights = F.array(*[F.lit(w) for w in LETTER_WEIGHTS.values()])
+    total = F.aggregate(F.split(letters, "(?!^)"), F.lit(0.0),
+                        lambda a, c: a + F.coalesce(F.get(weights, F.ascii(c) - ord("a")), F.lit(0.0)))
+    frequent = upper_tail((total - mean * F.length(letters)) / (spread * F.sqrt(F.greatest(F.length(letters), F.lit(1)))))
     changes = F.length(F.regexp_replace(letters, f"[{VOWELS}]+|[^{VOWELS}]+", "x")) - 1
-    return F.log(frequency) + F.log(upper_tail((changes - pairs * change) / F.sqrt(pairs * change * (1 - change))))
+    beside = let(F.struct(F.greatest(F.length(letters) - 1, F.lit(1)).alias("pairs"), (2 * vowels * (1 - vowels)).alias("change")),
+                 lambda x: upper_tail((changes - x["pairs"] * x["change"]) / F.sqrt(x["pairs"] * x["change"] * (1 - x["change"]))))
+    return F.log(frequent) + F.log(beside)
+
+
+def encoding_facts(name: str, alphabet: str) -> Column:
+    """What the tests expect of random text in an alphabet."""
+    shares = [sum(c in members for c in alphabet) / len(alphabet) for members in (UPPER, LOWER, DIGITS, "+/")]
+    weights = [LETTER_WEIGHTS[c.lower()] for c in alphabet if c.isalpha()]
+    mean = sum(weights) / len(weights)
+    return F.struct(
+        F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet"), F.array(*map(F.lit, shares)).alias("shares"), F.lit(mean).alias("mean"),
+        F.lit(math.sqrt(sum((w - mean) ** 2 for w in weights) / len(weights))).alias("spread"),
+        F.lit(sum(c.lower() in VOWELS for c in alphabet) / len(weights)).alias("vowels"))
 
 
 def randomness(value: Column) -> Column:
@@ -174,31 +187,32 @@ def randomness(value: Column) -> Column:
     random than the string, by all tests together.
     """
     chain = F
-    kinds = F.translate(value, UPPER + LOWER + DIGITS + "+/-_", "U" * 26 + "L" * 26 + "D" * 10 + "S" * 4)
     for name, pattern, alphabet in ENCODINGS:
-        own = F.translate(value, "-_", "+/") if name in ("both cases", "base64") else F.upper(value) if name == "base32" else F.lower(value)
-        chain = chain.when(value.rlike(pattern), F.struct(
-            F.lit(name).alias("encoding"), F.lit(alphabet).alias("alphabet"), F.split(own, "(?!^)").alias("chars"),
-            (kinds_p(kinds if len(alphabet) > 36 else F.translate(kinds, "UL", "UU" if name == "base32" else "LL"), alphabet)
-             + words_p(value, alphabet)).alias("logs"),
-            F.lit(5 if name == "letters" else 7).alias("tests")))
+        own = (F.translate(value, "-_", "+/") if UPPER + LOWER in alphabet else F.upper(value) if UPPER in alphabet else F.lower(value))
+        chain = chain.when(value.rlike(pattern), F.struct(own.alias("text"), encoding_facts(name, alphabet).alias("facts")))
 
     def tested(x: Column) -> Column:
-        size = F.length(x["alphabet"])
-        ranks = F.transform(x["chars"], lambda c: F.instr(x["alphabet"], c) - (size + 1) / 2)
-        logs = let(ranks, lambda r: x["logs"] + F.log(uniform_p(x["chars"], size)) + F.log(runs_p(r)) + F.log(serial_p(r, size)))
-        return F.struct(x["encoding"].alias("encoding"), F.floor(F.log2(F.size(x["chars"]))).cast("int").alias("size_class"),
-                        let(-logs, lambda h: F.least(F.lit(1.0), joint_p(h, x["tests"]))).alias("p"))
+        facts, chars = x["facts"], F.split(x["text"], "(?!^)")
+        size = F.length(facts["alphabet"])
+        ranks = F.transform(chars, lambda c: F.instr(facts["alphabet"], c) - (size + 1) / 2)
+        order = let(ranks, lambda r: F.log(runs_p(r)) + F.log(serial_p(r, size)))
+        words = let(F.regexp_replace(F.lower(x["text"]), "[^a-z]", ""),
+                    lambda letters: words_p(letters, facts["mean"], facts["spread"], facts["vowels"]))
+        mixed = ~F.array_contains(facts["shares"], 1.0)
+        kinds = F.when(mixed, let(F.translate(x["text"], UPPER + LOWER + DIGITS + "+/", "U" * 26 + "L" * 26 + "D" * 10 + "SS"),
+                                  lambda k: kinds_p(k, facts["shares"]))).otherwise(0.0)
+        logs = let(chars, lambda c: F.log(uniform_p(c, size))) + order + words + kinds
+        return F.struct(facts["encoding"].alias("encoding"), F.floor(F.log2(F.length(x["text"]))).cast("int").alias("size_class"),
+                        let(-logs, lambda h: F.least(F.lit(1.0), joint_p(h, F.when(mixed, 7).otherwise(5)))).alias("p"))
 
     return let(chain, tested)
 
 
 def joint_p(total: Column, tests: Column) -> Column:
     """Fisher's method: the chance that ``tests`` p-values have a product below ``exp(-total)``."""
-    def tail(count: int) -> Column:
-        return F.exp(-total) * sum(F.pow(total, F.lit(i)) / math.factorial(i) for i in range(count))
-
-    return F.when(tests == 5, tail(5)).otherwise(tail(7))
+    terms = F.aggregate(F.sequence(F.lit(1), tests - 1), F.struct(F.lit(1.0).alias("term"), F.lit(1.0).alias("sum")),
+                        lambda a, i: let(a["term"] * total / i, lambda t: F.struct(t.alias("term"), (a["sum"] + t).alias("sum"))))
+    return F.exp(-total) * terms["sum"]
 
 
 def _named(kind: str, found: Column) -> Column:
