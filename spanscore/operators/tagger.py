@@ -54,7 +54,8 @@ def labelled_words(records: DataFrame) -> DataFrame:
     """
     gold = ph.record_phrases(records)
     own = ph.occurrences(records, gold).join(gold.select("record_id", "phrase").distinct(), ["record_id", "phrase"])
-    spans = ph.without_overlaps(own).select("record_id", "found")
+    places = own.groupBy("record_id").agg(F.collect_list(F.struct("place", "size")).alias("places"))
+    spans = places.select("record_id", ph.first_and_longest(F.col("places")).alias("found"))
     rows = records.select("record_id", words(ph.units("sentence")).alias("words")).join(spans, "record_id", "left")
 
     def label(w: Column) -> Column:

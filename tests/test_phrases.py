@@ -76,3 +76,21 @@ def test_odd_names(spark):
     assert [r["text"] for r in found] == ["big Apple", "apple-7b", "(ΟΔΟΣ)", "İlk", "apple", "a.b."]
     assert all(sentence[r["char_start"]:r["char_end"]] == r["text"] for r in found)
     assert ph.mentions(records, lexicon.limit(0), "sentence").count() == 0
+
+
+def test_paragraphs_are_read_once_and_stay_out_of_joins(spark, sf_small, capsys):
+    records = read_table(spark, sf_small, "annotated_records")
+    lexicon = spark.createDataFrame([("aspirin", "Aspirin")], "phrase string, written string")
+    ph.mentions(records, lexicon, "paragraph").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("paragraph:string") == 1
+    # The exchange above that scan carries the phrases found, not the paragraphs.
+    assert "Exchange" not in plan[plan.index("posexplode"):plan.index("paragraph:string")]
+
+
+def test_first_words_may_share_a_bucket(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "Beta blocker or alpha, beta")], "record_id long, sentence string")
+    lexicon = spark.createDataFrame([("alpha", "alpha"), ("beta blocker", "beta blocker")], "phrase string, written string")
+    monkeypatch.setattr(ph, "BUCKETS", 1)
+    assert {tuple(r) for r in ph.mentions(texts, lexicon, "sentence").collect()} == {
+        (1, 0, 12, "Beta blocker", "beta blocker"), (1, 16, 21, "alpha", "alpha")}
