@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from spanscore.functions.common import empty_strings
 from spanscore.operators import phrases as ph
+from spanscore.session import shared_dir
 
 LABELS = "BIO"
 #: What stands between two words: one space, one hyphen, anything else; the first word has no neighbour.
@@ -41,25 +42,43 @@ def words(unit_list: Column) -> Column:
         near = F.coalesce(F.get(unit_list, i - 2).rlike(r"[\p{L}\p{Nd}]"), F.lit(False))
         gap = F.when(i < 2, "other")
         for mark, name in GAPS.items():
-            gap = gap.when(near & (before == mark), name)
+            gap = gap.when((before == mark) & near, name)
         return F.when(unit.rlike(r"[\p{L}\p{Nd}]"), F.struct(i.alias("place"), ph.folded(unit).alias("word"), gap.otherwise("other").alias("gap")))
 
     return F.filter(F.transform(unit_list, one), lambda w: w.isNotNull())
 
 
+def own_places(unit_list: Column, written: Column) -> Column:
+    """``(place, size)`` of every stretch of a text that equals one of the ``written`` names up to case.
+
+    Both count units.  Lower-casing can change a name's number of units, so both spellings count.
+    """
+    phrases = F.transform(written, lambda t: F.lower(t))
+    shapes = F.array_distinct(F.transform(F.concat(written, phrases), lambda t: F.struct(
+        ph.folded(F.get(ph.units(t), F.lit(0))).alias("first"), F.size(ph.units(t)).alias("size"))))
+
+    def places(shape: Column) -> Column:
+        def place(unit: Column, i: Column) -> Column:
+            stretch = F.lower(F.array_join(F.slice(unit_list, i + 1, shape["size"]), ""))
+            fits = (ph.folded(unit) == shape["first"]) & (i + shape["size"] <= F.size(unit_list)) & F.array_contains(phrases, stretch)
+            return F.when(fits, F.struct(i.alias("place"), shape["size"].alias("size")))
+        return F.array_compact(F.transform(unit_list, place))
+
+    return F.flatten(F.transform(shapes, places))
+
+
 def labelled_words(records: DataFrame) -> DataFrame:
     """``word, gap, before, label`` of every word, labelled by the spans of its own record.
 
-    Where spans overlap, the longest of those that start first counts.
+    Where spans overlap, the longest of those that start first counts.  All of
+    it happens within the record, so no text is shuffled.
     """
-    gold = ph.record_phrases(records)
-    own = ph.occurrences(records, gold).join(gold.select("record_id", "phrase").distinct(), ["record_id", "phrase"])
-    places = own.groupBy("record_id").agg(F.collect_list(F.struct("place", "size")).alias("places"))
-    spans = places.select("record_id", ph.first_and_longest(F.col("places")).alias("found"))
-    rows = records.select("record_id", words(ph.units("sentence")).alias("words")).join(spans, "record_id", "left")
+    cut = records.select(ph.units("sentence").alias("u"), F.coalesce(ph.written_phrases(), empty_strings()).alias("written"))
+    rows = cut.select(words(F.col("u")).alias("words"), own_places(F.col("u"), F.col("written")).alias("places"))
+    rows = rows.select("words", ph.first_and_longest(F.col("places")).alias("found"))
 
     def label(w: Column) -> Column:
-        own = F.filter(F.coalesce("found", F.array()), lambda f: (f["place"] <= w["place"]) & (w["place"] < f["place"] + f["size"]))
+        own = F.filter("found", lambda f: (f["place"] <= w["place"]) & (w["place"] < f["place"] + f["size"]))
         return F.when(F.size(own) == 0, "O").when(own[0]["place"] == w["place"], "B").otherwise("I")
 
     rows = rows.select("words", F.transform("words", label).alias("labels"))
@@ -81,9 +100,13 @@ def fit_tagger(records: DataFrame, split: str = "train") -> DataFrame:
 
     Endings count every distinct word once, by the shares of its labels, since
     a new word resembles the many rare ones rather than the few common ones.
+    The sentences are read once, for counts that all of these are summed from.
     """
-    seen = labelled_words(records.where((F.col("split") == split) & F.col("sentence").isNotNull()))
-    counts = [F.count(F.when(F.col("label") == c, 1)).cast("double").alias(c) for c in LABELS]
+    shared_dir(records.sparkSession)
+    words_seen = labelled_words(records.where((F.col("split") == split) & F.col("sentence").isNotNull()))
+    seen = words_seen.groupBy("word", "gap", "before").agg(
+        *[F.count(F.when(F.col("label") == c, 1)).cast("double").alias(c) for c in LABELS]).checkpoint(eager=True)
+    counts = [F.sum(c).alias(c) for c in LABELS]
     by_word = seen.groupBy("word").agg(*counts)
     total = F.col("B") + F.col("I") + F.col("O")
     shares = by_word.select(F.explode(F.filter(word_keys(F.col("word")), lambda k: k["kind"] == "ending")).alias("k"),
@@ -157,18 +180,24 @@ def tag(records: DataFrame, model: DataFrame) -> DataFrame:
 
     Records without a sentence or without an entity have an empty array.
     """
-    cut = records.select("record_id", ph.units("sentence").alias("u")).withColumn("words", words(F.col("u")))
-    rows = cut.select("record_id", F.explode("words").alias("w")).select("record_id", "w.place", "w.word")
+    def cut(texts: DataFrame) -> DataFrame:
+        return texts.withColumn("u", ph.units("sentence")).withColumn("words", words(F.col("u")))
+
+    texts = records.select("record_id", "sentence")
+    # The outer form gets no filter for empty arrays, which would cut a text anew for each of its words.
+    rows = cut(texts).select("record_id", F.explode_outer("words").alias("w")).select("record_id", "w.place", "w.word")
     likely = word_scores(rows.select("word").distinct(), model)
-    hits = rows.join(likely, "word").groupBy("record_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("place", F.struct(*LABELS).alias("s")))).alias("hits"))
+    # All words are on the left of a left join and the sentences in a merge join, so neither is ever broadcast.
+    hit = F.when(F.col("O").isNotNull(), F.struct("place", F.struct(*LABELS).alias("s")))
+    hits = (rows.join(likely, "word", "left").groupBy("record_id").agg(F.map_from_entries(F.collect_list(hit)).alias("hits"))
+            .where(F.size("hits") > 0))
     outside = F.struct(F.lit(IMPOSSIBLE).alias("B"), F.lit(IMPOSSIBLE).alias("I"), F.lit(0.0).alias("O"))
 
     def scored(w: Column) -> Column:
         s = F.coalesce(F.try_element_at("hits", w["place"]), outside)
         return F.struct(w["gap"].alias("gap"), *[s[c].alias(c) for c in LABELS])
 
-    read = cut.join(hits, "record_id").select("record_id", "u", "words", best_labels(F.transform("words", scored), step_scores(model)).alias("path"))
+    read = cut(texts.hint("merge").join(hits, "record_id")).select("record_id", "u", "words", best_labels(F.transform("words", scored), step_scores(model)).alias("path"))
 
     def entity(w: Column, i: Column) -> Column:
         more = F.length(F.regexp_extract(F.substring("path", i + 2, F.length("path")), "^I*", 0))

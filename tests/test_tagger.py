@@ -14,7 +14,7 @@ from spanscore.operators import evaluation as ev
 from spanscore.operators import tagger as tg
 from spanscore.plans import extractors
 from spanscore.plans.common import test_records as held_out
-from spanscore.sources.tables import Workspace
+from spanscore.sources.tables import Workspace, read_table
 
 SENTENCES = "record_id long, split string, sentence string, spans array<struct<text:string>>"
 
@@ -40,6 +40,12 @@ def test_words_are_labelled_by_the_longest_span(spark):
         ("then", "other", "I", "O"), ("alpha", "space", "O", "B"), ("or", "space", "B", "O"), ("beta", "space", "O", "O")]
 
 
+def test_sentences_are_labelled_where_they_are_read(spark, sf_small, capsys):
+    tg.labelled_words(read_table(spark, sf_small, "annotated_records")).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
 def test_odd_sentences(spark):
     train = [(i, "train", f"We gave {name} acetate to them", [(f"{name} acetate",)]) for i, name in enumerate(["xarolol", "benolol", "vimolol"] * 5)]
     test = [(100, "test", None, None), (101, "test", "", []), (102, "test", "Nolol acetate, nolol acetate? ", None), (103, "test", "We gave them", None)]
